@@ -39,7 +39,12 @@ def used_pages(status: DataFrame) -> DataFrame:
 
 def crawl_completeness(pages: DataFrame) -> DataFrame:
     """Per listing (run, user): used and failed pages, items, completion, fetch span."""
-    status = page_status(pages)
+    return completeness_from_status(page_status(pages))
+
+
+def completeness_from_status(status: DataFrame) -> DataFrame:
+    """``crawl_completeness`` over page status rows (replayed rows count once)."""
+    status = status.dropDuplicates(PAGE_KEY + ["fetched_at"])
     per_key = status.groupBy(*PAGE_KEY).agg(
         F.max("usable").alias("_usable"),
         F.min_by(F.struct(F.col("next_page_token").isNull().alias("last"),

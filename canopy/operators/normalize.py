@@ -55,12 +55,15 @@ def extract_user_files(items: DataFrame) -> DataFrame:
     return first_wins(items, ["id", "user_email"], ord_struct(), USER_FILES_COLUMNS)
 
 
-def flatten_grants(items: DataFrame) -> DataFrame:
-    """Every grant of every item copy, with its ``ord`` and position ``gpos``."""
+def flatten_grants(items: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Every grant of every item copy, with its ``ord`` and position ``gpos``.
+
+    ``carry`` names further item columns to keep on each grant row.
+    """
+    keep = ORD_COLS + ["user_email"] + [c for c in (carry or []) if c not in ORD_COLS + ["user_email"]]
     return (
-        items.select(*ORD_COLS, "user_email", F.col("id").alias("file_id"),
-                     F.explode("permissions").alias("g"))
-        .select(*ORD_COLS, "user_email", "file_id", "g.*")
+        items.select(*keep, F.col("id").alias("file_id"), F.explode("permissions").alias("g"))
+        .select(*keep, "file_id", "g.*")
     )
 
 

@@ -45,10 +45,22 @@ class IngestResult:
     quarantine: DataFrame
 
 
-def quarantine_rows(pages: DataFrame, decoded: DataFrame) -> DataFrame:
-    """Bad page rows (any copy) and bad items of the used rows."""
+def quarantine_rows(pages: DataFrame, decoded: DataFrame, arrival_order: bool = False) -> DataFrame:
+    """Bad page rows and bad items of the used rows.
+
+    With ``arrival_order`` a page key is judged only on rows fetched up to
+    its first usable row: earlier failed fetches are reported, later copies
+    are not.
+    """
+    parsed = L.parse_pages(pages)
+    if arrival_order:
+        first_usable = (parsed.filter(F.col("usable")).groupBy(*PAGE_KEY)
+                        .agg(F.min("fetched_at").alias("_first_usable")))
+        parsed = (parsed.join(first_usable, PAGE_KEY, "left")
+                  .filter(F.col("_first_usable").isNull()
+                          | (F.col("fetched_at") <= F.col("_first_usable"))))
     page_rows = (
-        L.parse_pages(pages).filter(F.col("page_reason").isNotNull())
+        parsed.filter(F.col("page_reason").isNotNull())
         .select(*PAGE_KEY, "fetched_at", F.lit(None).cast("int").alias("item_pos"),
                 F.col("page_reason").alias("reason"))
         .dropDuplicates(PAGE_KEY + ["fetched_at"]))
@@ -66,8 +78,11 @@ def _append_new(store: CatalogStore, name: str, incoming: DataFrame, keys: list[
     return new
 
 
-def ingest_pages(pages: DataFrame, store: CatalogStore, quarantine: DataFrame | None = None) -> IngestResult:
-    """Append the catalog rows that ``pages`` add to ``store``."""
+def ingest_pages(pages: DataFrame, store: CatalogStore, arrival_order: bool = False) -> IngestResult:
+    """Append the catalog rows that ``pages`` add to ``store``.
+
+    ``arrival_order`` selects the quarantine rule of ``quarantine_rows``.
+    """
     checkpoint_dir(pages.sparkSession)
     decoded = L.decode_items(pages, with_invalid=True).checkpoint(eager=True)
     items = decoded.filter(F.col("item_reason").isNull())
@@ -85,7 +100,7 @@ def ingest_pages(pages: DataFrame, store: CatalogStore, quarantine: DataFrame |
                               PERMISSIONS_COLUMNS)
     parents = _append_new(store, "parents", N.extract_parents(items), PARENTS_KEY, PARENTS_COLUMNS)
 
-    bad = quarantine if quarantine is not None else quarantine_rows(pages, decoded)
+    bad = quarantine_rows(pages, decoded, arrival_order)
     bad = bad.withColumn("_pos_key", F.coalesce("item_pos", F.lit(-1)))
     q_keys = PAGE_KEY + ["fetched_at", "_pos_key"]
     stored_q = store.read("quarantine")
