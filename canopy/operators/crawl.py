@@ -9,7 +9,7 @@ from canopy.functions import is_folder
 from canopy.operators.normalize import flatten_grants, ord_struct
 from canopy.operators.numbering import dense_sequence
 from canopy.schemas import PAGE_KEY
-from canopy.sources.listing import parse_pages, valid_item_count
+from canopy.sources.listing import parse_pages, spread_pages, valid_item_count
 
 LISTING_KEY = ["run_seq", "user_seq"]
 
@@ -20,7 +20,7 @@ def page_status(pages: DataFrame) -> DataFrame:
     Bodies are parsed here once and dropped; everything after works on these
     small rows.
     """
-    return parse_pages(pages).select(
+    return parse_pages(spread_pages(pages)).select(
         *PAGE_KEY, "user_email", "page_token", "fetched_at", "usable", "page_reason",
         "next_page_token", F.when(F.col("usable"), valid_item_count()).alias("valid_items"),
         F.sha2(F.col("body"), 256).alias("_body_hash"))

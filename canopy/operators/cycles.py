@@ -21,11 +21,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canopy.session import checkpoint_dir
+from canopy.session import checkpoint_dir, materialize
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    return materialize(df, "cycles")
 
 
 def _trim(edges: DataFrame) -> DataFrame:

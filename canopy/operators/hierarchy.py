@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canopy.functions import is_folder, join_ids, label_from_names, placeholder_name
-from canopy.session import checkpoint_dir
+from canopy.session import checkpoint_dir, materialize
 
 NODE_COLUMNS = ["id", "name", "mime_type", "trashed", "is_placeholder"]
 PATH_COLUMNS = ["file_id", "path", "names", "depth"]
@@ -97,14 +97,14 @@ def build_paths(nodes: DataFrame, edges: DataFrame, max_depth: int | None = None
         edges.join(nodes.select(F.col("id").alias("file_id"), F.col("name").alias("child_name")),
                    "file_id", "inner")
         .select(F.col("parent_id").alias("_node"), F.col("file_id").alias("child_id"), "child_name")
-        .checkpoint(eager=True)
     )
+    links = materialize(links, "hierarchy-links")
     level = (
         root_nodes(nodes, edges)
         .select(F.col("id").alias("file_id"), F.array("id").alias("path"),
                 F.array("name").alias("names"))
-        .checkpoint(eager=True)
     )
+    level = materialize(level, "hierarchy-level")
     levels = [level]
     depth = 1
     while True:
@@ -114,8 +114,8 @@ def build_paths(nodes: DataFrame, edges: DataFrame, max_depth: int | None = None
             .select(F.col("child_id").alias("file_id"),
                     F.array_append("path", F.col("child_id")).alias("path"),
                     F.array_append("names", F.col("child_name")).alias("names"))
-            .checkpoint(eager=True)
         )
+        nxt = materialize(nxt, "hierarchy-level")
         if nxt.isEmpty():
             break
         depth += 1

@@ -1,9 +1,9 @@
 """Dense, gap-free numbering in a given order, without a one-partition window.
 
 A global ``row_number()`` with no partition moves every row to one task.
-Instead rows are range-partitioned and sorted on the order columns, written
-once to the shared checkpoint folder (so both passes below read the same
-split), counted per partition (one small row per partition reaches the
+Instead rows are range-partitioned and sorted on the order columns, tagged
+with their partition and position, written once to the shared checkpoint
+folder (so both passes below read the same tags), counted per partition (one small row per partition reaches the
 driver), and numbered as partition offset plus position within the
 partition.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canopy.session import checkpoint_dir
+from canopy.session import checkpoint_dir, materialize
 
 _ROW_BITS = 33  # monotonically_increasing_id = partition index << 33 | row index
 
@@ -30,8 +30,8 @@ def dense_sequence(df: DataFrame, order: list[str], name: str = "seq", start: in
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id()
                     - F.shiftleft(F.spark_partition_id().cast("bigint"), _ROW_BITS))
-        .checkpoint(eager=True)
     )
+    ranged = materialize(ranged, "numbering")
     counts = {r["_part"]: r["count"] for r in ranged.groupBy("_part").count().collect()}
     offsets, total = [], 0
     for part in range(max(counts, default=-1) + 1):

@@ -13,6 +13,7 @@ from canopy.operators.numbering import dense_sequence
 from canopy.operators.reports import owner_counts
 from canopy.schemas import FOLDER_MIME, ORD_COLS, PAGE_KEY
 from canopy.sources import listing as L
+from canopy.session import materialize
 from canopy.sources.tables import Catalog
 
 # Ingest only items that are neither trashed nor folders (NULL mimeType passes).
@@ -131,7 +132,8 @@ def exposure_audit_from_pages(spark: SparkSession, base: str) -> DataFrame:
     from canopy.operators.reports import exposed_files
     items = _items(spark, base).select(
         *ORD_COLS, "user_email", "id", "name", "mime_type", "trashed", "web_view_link",
-        "created_time", "modified_time", "owners", "permissions", "parents").checkpoint(eager=True)
+        "created_time", "modified_time", "owners", "permissions", "parents")
+    items = materialize(items, "exposure-items")
     files = N.extract_files(items)
     grants = N.extract_permissions(items)
     parents = N.extract_parents(items)

@@ -27,7 +27,7 @@ from canopy.schemas import (
     USER_FILES_COLUMNS,
     USER_FILES_KEY,
 )
-from canopy.session import checkpoint_dir
+from canopy.session import checkpoint_dir, materialize
 from canopy.sources import listing as L
 from canopy.sources.catalog_store import CatalogStore
 
@@ -36,13 +36,9 @@ QUARANTINE_COLUMNS = PAGE_KEY + ["fetched_at", "item_pos", "reason"]
 
 @dataclass
 class IngestResult:
-    """Rows appended by one ingest, as written."""
+    """What one ingest appended: the new files rows, with ``db_id``, as written."""
 
     files: DataFrame
-    user_files: DataFrame
-    permissions: DataFrame
-    parents: DataFrame
-    quarantine: DataFrame
 
 
 def quarantine_rows(pages: DataFrame, decoded: DataFrame, arrival_order: bool = False) -> DataFrame:
@@ -52,7 +48,7 @@ def quarantine_rows(pages: DataFrame, decoded: DataFrame, arrival_order: bool =
     its first usable row: earlier failed fetches are reported, later copies
     are not.
     """
-    parsed = L.parse_pages(pages)
+    parsed = L.parse_pages(L.spread_pages(pages))
     if arrival_order:
         first_usable = (parsed.filter(F.col("usable")).groupBy(*PAGE_KEY)
                         .agg(F.min("fetched_at").alias("_first_usable")))
@@ -73,9 +69,9 @@ def _append_new(store: CatalogStore, name: str, incoming: DataFrame, keys: list[
                 columns: list[str]) -> DataFrame:
     stored = store.read(name)
     new = incoming if stored is None else N.insert_if_absent(stored, incoming, keys)
-    new = new.select(*columns).checkpoint(eager=True)
-    store.append(name, new)
-    return new
+    # The stored side was listed when ``stored`` was read, so appending to the
+    # same folder in this job cannot feed back into the anti-join.
+    store.append(name, new.select(*columns))
 
 
 def ingest_pages(pages: DataFrame, store: CatalogStore, arrival_order: bool = False) -> IngestResult:
@@ -84,7 +80,7 @@ def ingest_pages(pages: DataFrame, store: CatalogStore, arrival_order: bool = Fa
     ``arrival_order`` selects the quarantine rule of ``quarantine_rows``.
     """
     checkpoint_dir(pages.sparkSession)
-    decoded = L.decode_items(pages, with_invalid=True).checkpoint(eager=True)
+    decoded = materialize(L.decode_items(pages, with_invalid=True), "ingest-items")
     items = decoded.filter(F.col("item_reason").isNull())
 
     files = N.extract_files(items, extra=ORD_COLS)
@@ -94,11 +90,9 @@ def ingest_pages(pages: DataFrame, store: CatalogStore, arrival_order: bool = Fa
     new_files = numbered.select(*FILES_COLUMNS, "db_id")
     store.append("files", new_files)
 
-    user_files = _append_new(store, "user_files", N.extract_user_files(items), USER_FILES_KEY,
-                             USER_FILES_COLUMNS)
-    permissions = _append_new(store, "permissions", N.extract_permissions(items), PERMISSIONS_KEY,
-                              PERMISSIONS_COLUMNS)
-    parents = _append_new(store, "parents", N.extract_parents(items), PARENTS_KEY, PARENTS_COLUMNS)
+    _append_new(store, "user_files", N.extract_user_files(items), USER_FILES_KEY, USER_FILES_COLUMNS)
+    _append_new(store, "permissions", N.extract_permissions(items), PERMISSIONS_KEY, PERMISSIONS_COLUMNS)
+    _append_new(store, "parents", N.extract_parents(items), PARENTS_KEY, PARENTS_COLUMNS)
 
     bad = quarantine_rows(pages, decoded, arrival_order)
     bad = bad.withColumn("_pos_key", F.coalesce("item_pos", F.lit(-1)))
@@ -107,6 +101,5 @@ def ingest_pages(pages: DataFrame, store: CatalogStore, arrival_order: bool = Fa
     if stored_q is not None:
         bad = bad.join(stored_q.withColumn("_pos_key", F.coalesce("item_pos", F.lit(-1))).select(*q_keys),
                        q_keys, "left_anti")
-    bad = bad.select(*QUARANTINE_COLUMNS).checkpoint(eager=True)
-    store.append("quarantine", bad)
-    return IngestResult(new_files, user_files, permissions, parents, bad)
+    store.append("quarantine", bad.select(*QUARANTINE_COLUMNS))
+    return IngestResult(new_files)

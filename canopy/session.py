@@ -69,3 +69,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder name under the shared checkpoint folder."""
     base = checkpoint_dir(spark)
     return os.path.join(base, f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, label: str):
+    """Write ``df`` once to a new folder under the shared checkpoint folder and read it back.
+
+    This cuts the lineage (a lost executor re-reads the files instead of
+    recomputing the plan) with a single job.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -53,6 +53,22 @@ def _type(doc: str, key: str) -> str:
     return f"schema_of_variant({_get(doc, key)})"
 
 
+def spread_pages(pages: DataFrame) -> DataFrame:
+    """Hash-partition pages by page key when the scan yields too few tasks.
+
+    Parsing is the expensive step and runs where the rows are read; a small
+    table in one row group would otherwise be parsed by a single task.  The
+    hash partitioning on the page key also satisfies the later per-key
+    window, so this adds no shuffle.  Large inputs are left as scanned,
+    already split across many tasks.
+    """
+    spark = pages.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() >= target:
+        return pages
+    return pages.repartition(target, *PAGE_KEY)
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Parse each page row once.
 
@@ -174,7 +190,7 @@ def decode_items(pages: DataFrame, *, with_invalid: bool = False) -> DataFrame:
     reads, and each window group is bounded by one page's items times its
     number of stored copies.
     """
-    parsed = parse_pages(pages).filter(F.col("usable"))
+    parsed = parse_pages(spread_pages(pages)).filter(F.col("usable"))
     exploded = parsed.select(
         *PAGE_KEY, "user_email", "fetched_at",
         F.posexplode_outer("files").alias("item_pos", "item"))
@@ -222,7 +238,7 @@ def listing_errors(pages: DataFrame) -> DataFrame:
     count.
     """
     page_rows = (
-        parse_pages(pages)
+        parse_pages(spread_pages(pages))
         .filter(F.col("page_reason").isNotNull())
         .select(*PAGE_KEY, "fetched_at", F.lit(None).cast("int").alias("item_pos"),
                 F.col("page_reason").alias("reason"))
