@@ -18,8 +18,7 @@ from canopy.sources.tables import Catalog
 
 # Ingest only items that are neither trashed nor folders (NULL mimeType passes).
 DEFAULT_ITEM_CONDITION = (
-    (~F.coalesce(F.col("trashed"), F.lit(False)))
-    & (~F.coalesce(F.col("mime_type") == F.lit(FOLDER_MIME), F.lit(False))))
+    f"NOT coalesce(trashed, false) AND NOT coalesce(mime_type = '{FOLDER_MIME}', false)")
 DEFAULT_FIELDS = ["id", "name", "parents"]
 
 
