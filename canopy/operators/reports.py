@@ -44,10 +44,16 @@ def largest_folders(sizes: DataFrame, files: DataFrame, labels: DataFrame) -> Da
     )
 
 
-def owner_counts(grants: DataFrame) -> DataFrame:
-    """Owner grants per address (NULL addresses form one group)."""
-    return (grants.filter(F.col("role") == "owner")
-            .groupBy("email_address").agg(F.count("*").alias("count")))
+def owner_counts(grants: DataFrame, distinct_keys: bool = False) -> DataFrame:
+    """Owner grants per address (NULL addresses form one group).
+
+    With ``distinct_keys`` replayed rows are dropped per (file_id, id) after
+    the role filter, so the filter still reaches the scan.
+    """
+    owners = grants.filter(F.col("role") == "owner")
+    if distinct_keys:
+        owners = owners.dropDuplicates(["file_id", "id"])
+    return owners.groupBy("email_address").agg(F.count("*").alias("count"))
 
 
 def exposed_files(files: DataFrame, grants: DataFrame, labels: DataFrame,
@@ -62,7 +68,8 @@ def exposed_files(files: DataFrame, grants: DataFrame, labels: DataFrame,
         "id", "web_view_link", "created_time", "modified_time",
         first_owner_email("owners").alias("owner"))
     wide = grants.filter(wide_grant("perm_type")).select(
-        F.col("file_id").alias("id"), F.col("id").alias("_grant"), "perm_type", "domain")
+        F.col("file_id").alias("id"), F.col("id").alias("_grant"), "perm_type", "domain"
+    ).dropDuplicates(["id", "_grant"])
     return (
         matched.join(wide, "id", "inner")
         .join(labels.select("id", "label"), "id", "inner")

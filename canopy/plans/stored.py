@@ -94,19 +94,17 @@ def largest_folders(spark: SparkSession, base: str) -> DataFrame:
 
 
 def owner_file_counts(spark: SparkSession, base: str) -> DataFrame:
-    return R.owner_counts(Catalog(spark, base).grants_distinct().dropDuplicates(["file_id", "id"]))
+    return R.owner_counts(Catalog(spark, base).file_grants, distinct_keys=True)
 
 
 def exposed_sensitive_files(spark: SparkSession, base: str) -> DataFrame:
     h = StoredHierarchy(spark, base)
-    grants = h.catalog.grants_distinct().dropDuplicates(["file_id", "id"])
-    return R.exposed_files(h.files, grants, h.labels, SENSITIVE_KEYWORDS)
+    return R.exposed_files(h.files, h.catalog.file_grants, h.labels, SENSITIVE_KEYWORDS)
 
 
 def exposed_files_custom_keywords(spark: SparkSession, base: str, keywords: list[str] | None = None) -> DataFrame:
     h = StoredHierarchy(spark, base)
-    grants = h.catalog.grants_distinct().dropDuplicates(["file_id", "id"])
-    return R.exposed_files(h.files, grants, h.labels, keywords or CUSTOM_KEYWORDS).select(
+    return R.exposed_files(h.files, h.catalog.file_grants, h.labels, keywords or CUSTOM_KEYWORDS).select(
         "id", "perm_type", "domain", "owner", "label")
 
 
