@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the stored-catalog questions.
+"""Expected-result SQL (DuckDB dialect) for the stored-catalog questions.
 
 Each constant states, as plain SQL over the stored tables registered as
 views (``drive_files``, ``file_grants``, ``file_parents``,

@@ -1,4 +1,4 @@
-"""Stored-catalog jobs compared with their reference SQL, run by DuckDB."""
+"""Stored-catalog jobs compared with their expected-result SQL, run by DuckDB."""
 
 from __future__ import annotations
 
