@@ -69,8 +69,17 @@ def listing_user_summary(spark: SparkSession, base: str) -> DataFrame:
     return C.listing_user_summary(_items(spark, base))
 
 
+# Columns reported by the files projection, in report order.
+CATALOG_FILES_REPORT = [
+    "id", "name", "mime_type", "description", "trashed", "starred", "explicitly_trashed",
+    "trashed_time", "web_content_link", "web_view_link", "created_time", "modified_time",
+    "drive_id", "shared", "md5_checksum", "head_revision_id", "file_extension", "owners",
+    "properties", "version", "size", "quota_bytes_used",
+]
+
+
 def catalog_files(spark: SparkSession, base: str) -> DataFrame:
-    return N.extract_files(_items(spark, base))
+    return N.extract_files(_items(spark, base)).select(*CATALOG_FILES_REPORT)
 
 
 def catalog_user_files(spark: SparkSession, base: str) -> DataFrame:
@@ -78,7 +87,9 @@ def catalog_user_files(spark: SparkSession, base: str) -> DataFrame:
 
 
 def catalog_permissions(spark: SparkSession, base: str) -> DataFrame:
-    return N.extract_permissions(_items(spark, base))
+    return N.extract_permissions(_items(spark, base)).select(
+        "id", "file_id", "perm_type", "email_address", "domain", "role", "deleted",
+        "allow_file_discovery", "display_name", "expiration_time")
 
 
 def catalog_parents(spark: SparkSession, base: str) -> DataFrame:

@@ -13,6 +13,7 @@ and writes go only to the store's own folder.
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,8 +51,29 @@ class CatalogStore:
         p = os.path.join(self.base, f"{self.base_names[name]}.parquet")
         return p if self._exists(p) else None
 
+    def _fs(self, path: str):
+        jvm = self.spark._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath, hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _latest_version(self, name: str) -> str | None:
+        hpath, fs = self._fs(self.path(name))
+        if not fs.exists(hpath):
+            return None
+        versions = sorted(st.getPath().getName() for st in fs.listStatus(hpath)
+                          if st.isDirectory() and st.getPath().getName().startswith("v"))
+        return os.path.join(self.path(name), versions[-1]) if versions else None
+
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
-        """Stored rows of ``name`` (base rows first), or an empty frame / None."""
+        """Stored rows of ``name`` (base rows first), or an empty frame / None.
+
+        A derived table reads its newest version.
+        """
+        if name in DERIVED_TABLES:
+            latest = self._latest_version(name)
+            if latest is not None:
+                return self.spark.read.parquet(latest)
+            return self.spark.createDataFrame([], schema) if schema is not None else None
         parts = []
         bp = self._base_path(name)
         if bp is not None:
@@ -68,8 +90,15 @@ class CatalogStore:
     def append(self, name: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.path(name))
 
-    def overwrite(self, name: str, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(self.path(name))
+    def overwrite(self, name: str, rows: DataFrame) -> str:
+        """Replace a derived table by writing a new version beside the old ones.
+
+        Nothing is deleted: readers switch to the newest complete version,
+        and older versions stay until their owner removes them.
+        """
+        path = os.path.join(self.path(name), f"v{time.time_ns():020d}")
+        rows.write.mode("errorifexists").parquet(path)
+        return path
 
     def max_db_id(self) -> int:
         files = self.read("files")
