@@ -192,7 +192,8 @@ def search_until(graph: Graph, queries: np.ndarray, width: int, floor) -> list[t
     left, blocks = np.arange(len(queries)), []
     while len(left):
         ids, score = search(graph, queries[left], width)
-        full = (score[:, -1] >= floor(score)) & (width < len(graph.vectors))
+        worst = score[:, -1]  # infinite if fewer nodes can be reached than fit the beam
+        full = ((worst >= floor(score)) | ~np.isfinite(worst)) & (width < len(graph.vectors))
         blocks.append((left[~full], ids[~full], score[~full]))
         left, width = left[full], 4 * width
     return blocks

@@ -42,7 +42,7 @@ def _build(keys: list[str], audit: int):
         ids, vectors = ids[order], matrix(table.column("vector"), width)[order]
         graph = hnsw.build(hnsw.unit(vectors))
         beam = hnsw.audited_beam(graph, audit)
-        own = {k: [table.column(k)[0].as_py()] for k in [*keys, "shard"]}
+        own = {k: table.column(k).slice(0, 1) for k in [*keys, "shard"]}
         return pa.table(own | {
             "ids": [ids.tobytes()], "vectors": [vectors.tobytes()], "width": pa.array([width], pa.int32()),
             "links": [[x.tobytes() for x in graph.layers]], "beam": pa.array([beam], pa.int32())})
