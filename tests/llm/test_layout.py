@@ -65,9 +65,9 @@ def test_sources_meet_their_targets(spark):
         assert r.size == size[r.doc_id] and len(r.positions) <= 3 and all(0 <= p <= 1 for p in r.positions)
         taken[r.source] += r.size * len(r.positions)
         target[r.source], own[r.source] = r.target, r.source_size
-    assert target["a"] == 3 * own["a"] and target["no weight"] == 0
-    left = total - target["a"]
-    assert [target[s] for s in (None, "b", "c")] == pytest.approx([left * w / 8 for w in (5, 2, 1)])
+    assert target["a"] == 3 * own["a"] and target[None] == 3 * own[None] and target["no weight"] == 0
+    left = total - target["a"] - target[None]
+    assert [target[s] for s in ("b", "c")] == pytest.approx([left * w / 3 for w in (2, 1)])
     assert all(abs(taken[s] - target[s]) <= 60 for s in target) and len(plan) == len(rows)
     due = [r.positions[0] for r in plan if r.positions]
     assert due == sorted(due)
