@@ -22,7 +22,7 @@ def page_status(pages: DataFrame) -> DataFrame:
     """
     return parse_pages(spread_pages(pages)).select(
         *PAGE_KEY, "user_email", "page_token", "fetched_at", "usable", "page_reason",
-        "next_page_token", F.when(F.col("usable"), valid_item_count()).alias("valid_items"),
+        "next_page_token", "has_next", F.when(F.col("usable"), valid_item_count()).alias("valid_items"),
         F.sha2(F.col("body"), 256).alias("_body_hash"))
 
 
@@ -47,7 +47,7 @@ def completeness_from_status(status: DataFrame) -> DataFrame:
     status = status.dropDuplicates(PAGE_KEY + ["fetched_at"])
     per_key = status.groupBy(*PAGE_KEY).agg(
         F.max("usable").alias("_usable"),
-        F.min_by(F.struct(F.col("next_page_token").isNull().alias("last"),
+        F.min_by(F.struct((~F.col("has_next")).alias("last"),
                           F.col("valid_items").alias("items")),
                  F.when(F.col("usable"), F.col("fetched_at"))).alias("_u"),
         F.min("fetched_at").alias("_first"), F.max("fetched_at").alias("_last"),

@@ -87,9 +87,10 @@ def root_nodes(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def build_paths(nodes: DataFrame, edges: DataFrame, max_depth: int | None = None) -> DataFrame:
     """Every root-to-node path: ``file_id``, ``path`` (ids), ``names``, ``depth``.
 
-    One join per level against the edge list, which is written once with
-    each child's name attached.  The driver only learns whether a level is
-    empty.  ``max_depth`` (nodes per path) raises instead of truncating.
+    One join per level against the edges that lead to nodes with children of
+    their own; all other nodes are attached to the finished paths in one last
+    join.  The driver only learns whether a level is empty.  ``max_depth``
+    (nodes per path) raises instead of truncating.
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
@@ -98,7 +99,18 @@ def build_paths(nodes: DataFrame, edges: DataFrame, max_depth: int | None = None
                    "file_id", "inner")
         .select(F.col("parent_id").alias("_node"), F.col("file_id").alias("child_id"), "child_name")
     )
-    links = materialize(links, "hierarchy-links")
+    inner = F.col("inner")
+    having = edges.select(F.col("parent_id").alias("child_id")).distinct().withColumn("inner", F.lit(True))
+    links = materialize(links.join(having, "child_id", "left").withColumn("inner", F.coalesce(inner, F.lit(False))),
+                        "hierarchy-links")
+
+    def below(paths: DataFrame, children: DataFrame) -> DataFrame:
+        return (paths.join(children, paths.file_id == children._node, "inner")
+                .filter(~F.array_contains("path", F.col("child_id")))
+                .select(F.col("child_id").alias("file_id"),
+                        F.array_append("path", F.col("child_id")).alias("path"),
+                        F.array_append("names", F.col("child_name")).alias("names")))
+
     level = (
         root_nodes(nodes, edges)
         .select(F.col("id").alias("file_id"), F.array("id").alias("path"),
@@ -108,14 +120,7 @@ def build_paths(nodes: DataFrame, edges: DataFrame, max_depth: int | None = None
     levels = [level]
     depth = 1
     while True:
-        nxt = (
-            level.join(links, level.file_id == links._node, "inner")
-            .filter(~F.array_contains("path", F.col("child_id")))
-            .select(F.col("child_id").alias("file_id"),
-                    F.array_append("path", F.col("child_id")).alias("path"),
-                    F.array_append("names", F.col("child_name")).alias("names"))
-        )
-        nxt = materialize(nxt, "hierarchy-level")
+        nxt = materialize(below(level, links.filter(inner)), "hierarchy-level")
         if nxt.isEmpty():
             break
         depth += 1
@@ -126,6 +131,10 @@ def build_paths(nodes: DataFrame, edges: DataFrame, max_depth: int | None = None
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
+    ends = materialize(below(out, links.filter(~inner)), "hierarchy-ends")
+    if max_depth is not None and not ends.filter(F.size("path") > max_depth).isEmpty():
+        raise DepthLimitExceeded(f"a path is longer than max_depth={max_depth}")
+    out = out.unionByName(ends)
     return out.withColumn("depth", F.size("path").cast("bigint")).select(*PATH_COLUMNS)
 
 

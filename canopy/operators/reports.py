@@ -223,3 +223,24 @@ def sample_paths(labels: DataFrame, fraction: float, seed: int) -> DataFrame:
     unit = (F.xxhash64(F.lit(seed), F.col("path_text")).bitwiseAND(F.lit((1 << 53) - 1))
             / F.lit(float(1 << 53)))
     return labels.filter(unit < F.lit(fraction)).select("path_text", "id", "label")
+
+
+def inheritance_gaps(files: DataFrame, grants: DataFrame, paths: DataFrame) -> DataFrame:
+    """Stored files below a widely shared folder whose own wide grants don't reach its audience.
+
+    One row per file, folder and audience ('anyone', or 'domain' with its
+    lower-cased domain).  A file open to anyone covers every audience.  Only
+    folders with a wide grant are joined to the nodes below them.
+    """
+    anyone = F.col("perm_type") == "anyone"
+    wide = (grants.filter(F.col("perm_type").isin("anyone", "domain") & ~F.coalesce("deleted", F.lit(False)))
+            .select("file_id", "perm_type", F.when(~anyone, F.lower("domain")).alias("domain")).distinct())
+    folders = (files.filter(is_folder("mime_type")).select(F.col("id").alias("folder_id"), F.col("name").alias("folder_name"))
+               .join(wide.withColumnRenamed("file_id", "folder_id"), "folder_id"))
+    above = paths.select("file_id", F.explode(F.slice("path", 1, F.size("path") - 1)).alias("folder_id")).distinct()
+    reach = above.join(folders, "folder_id")
+    own = wide.select(F.col("file_id").alias("_file"), F.col("perm_type").alias("_type"), F.col("domain").alias("_domain"))
+    covered = (F.col("file_id") == F.col("_file")) & ((F.col("_type") == "anyone") | (
+        (F.col("perm_type") == "domain") & F.col("domain").eqNullSafe(F.col("_domain"))))
+    return (reach.join(own, covered, "left_anti").join(files.select(F.col("id").alias("file_id"), "name"), "file_id")
+            .select(F.col("file_id").alias("id"), "name", "folder_id", "folder_name", "perm_type", "domain"))

@@ -74,14 +74,25 @@ def _append_new(store: CatalogStore, name: str, incoming: DataFrame, keys: list[
     store.append(name, new.select(*columns))
 
 
-def ingest_pages(pages: DataFrame, store: CatalogStore, arrival_order: bool = False) -> IngestResult:
+class BadListing(ValueError):
+    """Raised by a strict ingest that meets a page or item it can't decode."""
+
+
+def ingest_pages(pages: DataFrame, store: CatalogStore, arrival_order: bool = False,
+                 strict: bool = False) -> IngestResult:
     """Append the catalog rows that ``pages`` add to ``store``.
 
-    ``arrival_order`` selects the quarantine rule of ``quarantine_rows``.
+    ``arrival_order`` selects the quarantine rule of ``quarantine_rows``.  With
+    ``strict``, any row for the quarantine raises ``BadListing`` with the first
+    reasons before anything is written.
     """
     checkpoint_dir(pages.sparkSession)
     decoded = materialize(L.decode_items(pages, with_invalid=True), "ingest-items")
     items = decoded.filter(F.col("item_reason").isNull())
+    bad = quarantine_rows(pages, decoded, arrival_order)
+    if strict and (first := bad.orderBy(*PAGE_KEY, "fetched_at", "item_pos").take(5)):
+        raise BadListing("; ".join(
+            f"{r.reason} in run {r.run_seq}, user {r.user_seq}, page {r.page_seq}, item {r.item_pos}" for r in first))
 
     files = N.extract_files(items, extra=ORD_COLS)
     stored_files = store.read("files")
@@ -94,7 +105,6 @@ def ingest_pages(pages: DataFrame, store: CatalogStore, arrival_order: bool = Fa
     _append_new(store, "permissions", N.extract_permissions(items), PERMISSIONS_KEY, PERMISSIONS_COLUMNS)
     _append_new(store, "parents", N.extract_parents(items), PARENTS_KEY, PARENTS_COLUMNS)
 
-    bad = quarantine_rows(pages, decoded, arrival_order)
     bad = bad.withColumn("_pos_key", F.coalesce("item_pos", F.lit(-1)))
     q_keys = PAGE_KEY + ["fetched_at", "_pos_key"]
     stored_q = store.read("quarantine")

@@ -201,3 +201,9 @@ def approx_grants_per_domain(spark: SparkSession, base: str) -> DataFrame:
         (F.col("perm_type") == "domain") & F.col("domain").isNotNull())
     return distinct_estimate(grants.select(F.lower("domain").alias("domain"), "file_id"),
                              "domain", "file_id", "approx_files")
+
+
+def permission_inheritance_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Files that lack the wide sharing of a folder somewhere above them."""
+    h = StoredHierarchy(spark, base)
+    return R.inheritance_gaps(h.files, h.catalog.file_grants, h.paths)

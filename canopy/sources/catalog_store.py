@@ -25,6 +25,13 @@ BASE_TABLES = ("files", "user_files", "permissions", "parents", "quarantine")
 DERIVED_TABLES = ("paths", "labels")
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, in whatever file system it names."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 class CatalogStore:
     def __init__(self, spark: SparkSession, root: str, base: str | None = None,
                  base_names: dict[str, str] | None = None):
@@ -61,7 +68,8 @@ class CatalogStore:
         if not fs.exists(hpath):
             return None
         versions = sorted(st.getPath().getName() for st in fs.listStatus(hpath)
-                          if st.isDirectory() and st.getPath().getName().startswith("v"))
+                          if st.isDirectory() and st.getPath().getName().startswith("v")
+                          and self._exists(f"{st.getPath()}/_SUCCESS"))  # an interrupted write has none
         return os.path.join(self.path(name), versions[-1]) if versions else None
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:

@@ -53,32 +53,36 @@ def _type(doc: str, key: str) -> str:
     return f"schema_of_variant({_get(doc, key)})"
 
 
+# Closes the array that a body is parsed in, so that text after the body's own value is noticed.
+_BODY_END = "end of body"
+
+
 def spread_pages(pages: DataFrame) -> DataFrame:
-    """Hash-partition pages by page key when the scan yields too few tasks.
+    """Hash-partition pages by page key before they are parsed.
 
-    Parsing is the expensive step and runs where the rows are read; a small
-    table in one row group would otherwise be parsed by a single task.  The
-    hash partitioning on the page key also satisfies the later per-key
-    window, so this adds no shuffle.  Large inputs are left as scanned,
-    already split across many tasks.
+    Parsing is the expensive step, and a table in few row groups would leave
+    it to few tasks.  The later per-key window needs the same partitioning,
+    so bodies are shuffled here instead of decoded items there.
     """
     spark = pages.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() >= target:
-        return pages
-    return pages.repartition(target, *PAGE_KEY)
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return pages.repartition(tasks, *PAGE_KEY)
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Parse each page row once.
 
-    Adds ``doc`` (VARIANT, NULL when the body is not JSON), ``files`` (the
-    ``files`` array as ARRAY<VARIANT>, NULL when absent or not an array),
+    Adds ``doc`` (VARIANT, NULL when the body is not one JSON value and nothing
+    else), ``files`` (the ``files`` array as ARRAY<VARIANT>, NULL when absent or
+    not an array), ``has_next`` (whether ``nextPageToken`` is there, of any type),
     ``next_page_token`` (NULL unless a JSON string), ``page_reason`` (why the
     row is bad, NULL when it is fine) and ``usable`` (parses and has a files
     array; such a row's items are ingested even when it is also reported).
     """
-    parsed = pages.withColumn("doc", F.expr("try_parse_json(body)"))
+    whole = F.concat(F.lit("["), F.col("body"), F.lit(f', "{_BODY_END}"]'))
+    parsed = (pages.withColumn("_values", F.try_variant_get(F.try_parse_json(whole), "$", "array<variant>"))
+              .withColumn("doc", F.expr(f"CASE WHEN size(_values) = 2 AND try_variant_get(_values[1], '$', 'string') = "
+                                        f"'{_BODY_END}' THEN _values[0] END")).drop("_values"))
     files = F.expr("try_variant_get(doc, '$.files', 'array<variant>')")
     token_type = F.expr(_type("doc", "nextPageToken"))
     has_error = F.expr(f"{_get('doc', 'error')} IS NOT NULL")
@@ -91,6 +95,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     return (
         parsed
         .withColumn("files", files)
+        .withColumn("has_next", F.coalesce(token_type.isNotNull(), F.lit(False)))
         .withColumn("next_page_token",
                     F.when(token_type == F.lit("STRING"),
                            F.expr("variant_get(doc, '$.nextPageToken', 'string')")))
