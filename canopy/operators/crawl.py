@@ -154,9 +154,9 @@ def multi_listed_files(items: DataFrame) -> DataFrame:
 def listing_user_summary(items: DataFrame) -> DataFrame:
     """Per listing user: distinct files seen, owned, shared with them, folders."""
     owner = F.get_json_object("owners", "$[0].emailAddress")
-    return items.groupBy("user_email").agg(
-        F.countDistinct("id").alias("files_seen"),
-        F.countDistinct(F.when(owner == F.col("user_email"), F.col("id"))).alias("owned"),
-        F.countDistinct(F.when(F.col("shared_with_me_time").isNotNull(), F.col("id"))).alias(
-            "shared_with_me"),
-        F.countDistinct(F.when(is_folder("mime_type"), F.col("id"))).alias("folders"))
+    seen = items.groupBy("user_email", "id").agg(
+        F.max(owner == F.col("user_email")).alias("owned"),
+        F.max(F.col("shared_with_me_time").isNotNull()).alias("shared_with_me"),
+        F.max(is_folder("mime_type")).alias("folders"))
+    return seen.groupBy("user_email").agg(
+        F.count("*").alias("files_seen"), *(F.count_if(c).alias(c) for c in ("owned", "shared_with_me", "folders")))

@@ -207,9 +207,27 @@ def node_depths(paths: DataFrame) -> DataFrame:
         F.countDistinct(F.element_at("path", 1)).alias("roots"))
 
 
-def unreachable_nodes(files: DataFrame, parents: DataFrame, paths: DataFrame) -> DataFrame:
+def reachable_ids(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Distinct ids of the nodes that have a path, found without building paths.
+
+    Each round moves from newly reached nodes to their children not seen
+    before, so the work grows with the edges and not with the number of paths.
+    Nodes without children are attached in one last join.
+    """
+    links = edges.select(F.col("parent_id").alias("id"), F.col("file_id").alias("child"))
+    inner = materialize(links.join(edges.select(F.col("parent_id").alias("child")), "child", "left_semi"), "reach-links")
+    new = materialize(root_nodes(nodes, edges).select("id"), "reached")
+    seen = new
+    while not new.isEmpty():
+        children = inner.join(new, "id", "left_semi").select(F.col("child").alias("id")).distinct()
+        new = materialize(children.join(seen, "id", "left_anti"), "reached")
+        seen = seen.unionByName(new)
+    return seen.unionByName(links.join(seen, "id", "left_semi").select(F.col("child").alias("id"))).distinct()
+
+
+def unreachable_nodes(files: DataFrame, parents: DataFrame) -> DataFrame:
     """Stored files with no path, with their number of distinct parents."""
-    reached = paths.select(F.col("file_id").alias("id")).distinct()
+    reached = reachable_ids(hierarchy_nodes(files, parents), hierarchy_edges(files, parents))
     n_parents = (parents.select("file_id", "parent_id").distinct()
                  .groupBy(F.col("file_id").alias("id")).agg(F.count("*").alias("parents")))
     return (

@@ -39,13 +39,16 @@ def first_wins(df: DataFrame, keys: list[str], order: Column, columns: list[str]
     )
 
 
-def extract_files(items: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def extract_files(items: DataFrame, extra: list[str] | None = None, columns: list[str] = FILES_COLUMNS) -> DataFrame:
     """The files table: one row per id, from its lowest-ord copy.
 
+    Name the ``columns`` needed: a winner is kept as one struct, out of which
+    Spark can't prune fields.
     ``extra`` names further item columns to carry from the winning copy
     (``user_email`` as the first listing user, the ``ord`` columns, ...).
     """
-    cols = [c for c in FILES_COLUMNS if c in items.columns]
+    cols = [c for c in ["id", *columns] if c in items.columns]
+    cols = list(dict.fromkeys(cols))
     cols += [c for c in (extra or []) if c not in cols]
     return first_wins(items, ["id"], ord_struct(), cols)
 
@@ -68,10 +71,10 @@ def flatten_grants(items: DataFrame, carry: list[str] | None = None) -> DataFram
 
 
 def extract_permissions(items: DataFrame) -> DataFrame:
-    """The permissions table: one row per (grant id, file), first occurrence wins."""
+    """The permissions table, as far as decoded: one row per (grant id, file), first occurrence wins."""
     grants = flatten_grants(items)
-    return first_wins(grants, ["id", "file_id"], ord_struct(["gpos"]), PERMISSIONS_COLUMNS).select(
-        *PERMISSIONS_COLUMNS)
+    columns = [c for c in PERMISSIONS_COLUMNS if c in grants.columns]
+    return first_wins(grants, ["id", "file_id"], ord_struct(["gpos"]), columns).select(*columns)
 
 
 def extract_parents(items: DataFrame) -> DataFrame:

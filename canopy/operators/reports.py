@@ -145,12 +145,12 @@ def user_access_summary(views: DataFrame, grants: DataFrame, files: DataFrame) -
     return (
         views.join(files.select("id"), "id", "left_semi")
         .join(exposed_ids, "id", "left")
+        .groupBy("user_email", "id").agg(
+            F.max("viewed_by_me").alias("viewed"),
+            F.max(F.col("shared_with_me_time").isNotNull()).alias("shared_with_me"),
+            F.max("_exposed").alias("exposed"))
         .groupBy("user_email").agg(
-            F.countDistinct("id").alias("files"),
-            F.countDistinct(F.when(F.col("viewed_by_me") == F.lit(True), F.col("id"))).alias("viewed"),
-            F.countDistinct(F.when(F.col("shared_with_me_time").isNotNull(), F.col("id"))).alias(
-                "shared_with_me"),
-            F.countDistinct(F.when(F.col("_exposed"), F.col("id"))).alias("exposed"))
+            F.count("*").alias("files"), *(F.count_if(c).alias(c) for c in ("viewed", "shared_with_me", "exposed")))
     )
 
 

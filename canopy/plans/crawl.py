@@ -22,8 +22,8 @@ DEFAULT_ITEM_CONDITION = (
 DEFAULT_FIELDS = ["id", "name", "parents"]
 
 
-def _items(spark: SparkSession, base: str) -> DataFrame:
-    return L.decode_items(Catalog(spark, base).listing_pages)
+def _items(spark: SparkSession, base: str, grant_columns: list[str] | None = None) -> DataFrame:
+    return L.decode_items(Catalog(spark, base).listing_pages, grant_columns)
 
 
 def listed_items(spark: SparkSession, base: str) -> DataFrame:
@@ -41,7 +41,7 @@ def listed_items_selected_fields(spark: SparkSession, base: str,
 def listed_items_filtered(spark: SparkSession, base: str, condition=None) -> DataFrame:
     items = L.filter_listing(_items(spark, base),
                              DEFAULT_ITEM_CONDITION if condition is None else condition)
-    return N.extract_files(items).select("id", "name", "mime_type", "trashed")
+    return N.extract_files(items, columns=["id", "name", "mime_type", "trashed"])
 
 
 def resumed_pages(spark: SparkSession, base: str) -> DataFrame:
@@ -79,7 +79,7 @@ CATALOG_FILES_REPORT = [
 
 
 def catalog_files(spark: SparkSession, base: str) -> DataFrame:
-    return N.extract_files(_items(spark, base)).select(*CATALOG_FILES_REPORT)
+    return N.extract_files(_items(spark, base), columns=CATALOG_FILES_REPORT)
 
 
 def catalog_user_files(spark: SparkSession, base: str) -> DataFrame:
@@ -97,7 +97,7 @@ def catalog_parents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def new_files_against_stored(spark: SparkSession, base: str) -> DataFrame:
-    files = N.extract_files(_items(spark, base), extra=["user_email"])
+    files = N.extract_files(_items(spark, base), columns=["name", "mime_type", "modified_time", "user_email"])
     stored = Catalog(spark, base).drive_files.select("id")
     return N.insert_if_absent(stored, files, ["id"]).select(
         "id", "name", "mime_type", "modified_time", F.col("user_email").alias("first_listed_by"))
@@ -113,14 +113,14 @@ def renamed_files(spark: SparkSession, base: str) -> DataFrame:
 
 
 def new_grants_since_stored(spark: SparkSession, base: str) -> DataFrame:
-    grants = N.extract_permissions(_items(spark, base))
+    grants = N.extract_permissions(_items(spark, base, ["id", "perm_type", "role", "email_address", "domain"]))
     stored = Catalog(spark, base).file_grants.select("id", "file_id")
     return N.insert_if_absent(stored, grants, ["id", "file_id"]).select(
         "id", "file_id", "perm_type", "role", "email_address", "domain")
 
 
 def grant_role_changes(spark: SparkSession, base: str) -> DataFrame:
-    return C.grant_role_changes(_items(spark, base))
+    return C.grant_role_changes(_items(spark, base, ["id", "role", "deleted"]))
 
 
 def multi_listed_files(spark: SparkSession, base: str) -> DataFrame:
@@ -128,7 +128,7 @@ def multi_listed_files(spark: SparkSession, base: str) -> DataFrame:
 
 
 def owner_counts_from_pages(spark: SparkSession, base: str) -> DataFrame:
-    return owner_counts(N.extract_permissions(_items(spark, base)))
+    return owner_counts(N.extract_permissions(_items(spark, base, ["id", "role", "email_address"])))
 
 
 def approx_distinct_files_per_user(spark: SparkSession, base: str) -> DataFrame:
@@ -144,9 +144,9 @@ def exposure_audit_from_pages(spark: SparkSession, base: str) -> DataFrame:
         *ORD_COLS, "user_email", "id", "name", "mime_type", "trashed", "web_view_link",
         "created_time", "modified_time", "owners", "permissions", "parents")
     items = materialize(items, "exposure-items")
-    files = N.extract_files(items)
+    files = materialize(N.extract_files(items), "exposure-files")
     grants = N.extract_permissions(items)
-    parents = N.extract_parents(items)
+    parents = materialize(N.extract_parents(items), "exposure-parents")
     nodes = H.hierarchy_nodes(files, parents)
     paths = H.build_paths(nodes, H.hierarchy_edges(files, parents))
     return exposed_files(files, grants, H.path_labels(paths), SENSITIVE_KEYWORDS)

@@ -41,30 +41,6 @@ class IngestResult:
     files: DataFrame
 
 
-def quarantine_rows(pages: DataFrame, decoded: DataFrame, arrival_order: bool = False) -> DataFrame:
-    """Bad page rows and bad items of the used rows.
-
-    With ``arrival_order`` a page key is judged only on rows fetched up to
-    its first usable row: earlier failed fetches are reported, later copies
-    are not.
-    """
-    parsed = L.parse_pages(L.spread_pages(pages))
-    if arrival_order:
-        first_usable = (parsed.filter(F.col("usable")).groupBy(*PAGE_KEY)
-                        .agg(F.min("fetched_at").alias("_first_usable")))
-        parsed = (parsed.join(first_usable, PAGE_KEY, "left")
-                  .filter(F.col("_first_usable").isNull()
-                          | (F.col("fetched_at") <= F.col("_first_usable"))))
-    page_rows = (
-        parsed.filter(F.col("page_reason").isNotNull())
-        .select(*PAGE_KEY, "fetched_at", F.lit(None).cast("int").alias("item_pos"),
-                F.col("page_reason").alias("reason"))
-        .dropDuplicates(PAGE_KEY + ["fetched_at"]))
-    item_rows = decoded.filter(F.col("item_reason").isNotNull()).select(
-        *PAGE_KEY, "fetched_at", "item_pos", F.col("item_reason").alias("reason"))
-    return page_rows.unionByName(item_rows)
-
-
 def _append_new(store: CatalogStore, name: str, incoming: DataFrame, keys: list[str],
                 columns: list[str]) -> DataFrame:
     stored = store.read(name)
@@ -82,14 +58,14 @@ def ingest_pages(pages: DataFrame, store: CatalogStore, arrival_order: bool = Fa
                  strict: bool = False) -> IngestResult:
     """Append the catalog rows that ``pages`` add to ``store``.
 
-    ``arrival_order`` selects the quarantine rule of ``quarantine_rows``.  With
+    ``arrival_order`` selects the quarantine rule of ``decode_pages``.  With
     ``strict``, any row for the quarantine raises ``BadListing`` with the first
     reasons before anything is written.
     """
     checkpoint_dir(pages.sparkSession)
-    decoded = materialize(L.decode_items(pages, with_invalid=True), "ingest-items")
-    items = decoded.filter(F.col("item_reason").isNull())
-    bad = quarantine_rows(pages, decoded, arrival_order)
+    decoded = materialize(L.decode_pages(pages, arrival_order), "ingest-items")
+    items = decoded.filter(F.col("reason").isNull())
+    bad = L.bad_rows(decoded)
     if strict and (first := bad.orderBy(*PAGE_KEY, "fetched_at", "item_pos").take(5)):
         raise BadListing("; ".join(
             f"{r.reason} in run {r.run_seq}, user {r.user_seq}, page {r.page_seq}, item {r.item_pos}" for r in first))

@@ -150,7 +150,7 @@ def label_name_search(spark: SparkSession, base: str, term: str = SEARCH_TERM) -
 
 def unreachable_nodes(spark: SparkSession, base: str) -> DataFrame:
     h = StoredHierarchy(spark, base)
-    return H.unreachable_nodes(h.files, h.parents, h.paths)
+    return H.unreachable_nodes(h.files, h.parents)
 
 
 def cycle_members(spark: SparkSession, base: str) -> DataFrame:

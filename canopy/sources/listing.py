@@ -152,10 +152,10 @@ def _json_text(key: str) -> Column:
     return F.expr(f"CASE WHEN is_variant_null({v}) THEN NULL ELSE to_json({v}) END")
 
 
-def _grants() -> Column:
+def _grants(columns: list[str] | None) -> Column:
     fields = ["'gpos', i"]
-    fields += [f"'{col}', try_variant_get(g, '$.{key}', 'string')" for key, col in GRANT_STRING_KEYS]
-    fields += [f"'{col}', try_variant_get(g, '$.{key}', 'boolean')" for key, col in GRANT_BOOLEAN_KEYS]
+    fields += [f"'{col}', try_variant_get(g, '$.{key}', 'string')" for key, col in GRANT_STRING_KEYS if columns is None or col in columns]
+    fields += [f"'{col}', try_variant_get(g, '$.{key}', 'boolean')" for key, col in GRANT_BOOLEAN_KEYS if columns is None or col in columns]
     return F.expr(
         "transform(try_variant_get(item, '$.permissions', 'array<variant>'), "
         f"(g, i) -> named_struct({', '.join(fields)}))")
@@ -167,7 +167,7 @@ def _parents() -> Column:
         "THEN try_variant_get(item, '$.parents', 'array<string>') END")
 
 
-def item_columns() -> list[Column]:
+def item_columns(grant_columns: list[str] | None = None) -> list[Column]:
     """Typed item columns, decoded from the VARIANT column ``item``."""
     cols = [_string(k).alias(c) for k, c in FILE_STRING_KEYS]
     cols += [_boolean(k).alias(c) for k, c in FILE_BOOLEAN_KEYS]
@@ -177,45 +177,57 @@ def item_columns() -> list[Column]:
     cols += [_string(k).alias(c) for k, c in USER_STRING_KEYS]
     cols += [_json_text(k).alias(c) for k, c in USER_JSON_KEYS]
     cols += [F.lit(None).cast("boolean").alias("modified_by_me")]
-    cols += [_grants().alias("permissions"), _parents().alias("parents")]
+    cols += [_grants(grant_columns).alias("permissions"), _parents().alias("parents")]
     return cols
 
 
-def decode_items(pages: DataFrame, *, with_invalid: bool = False) -> DataFrame:
-    """One row per item of the chosen row of each page key.
+def decode_pages(pages: DataFrame, arrival_order: bool = False, grant_columns: list[str] | None = None) -> DataFrame:
+    """Items of the chosen row of each page key, and one row per bad page row, from one parse.
 
-    The chosen row is the earliest-fetched usable row; whole-row replays of
-    it yield its items once.  Columns: the page key, ``item_pos`` (0-based
-    position in ``files``), ``user_email``, ``fetched_at``, ``item_reason``
-    (NULL for a valid item) and the typed item columns of ``item_columns``.
-    With ``with_invalid=False`` only valid items are returned.
+    The chosen row is the earliest-fetched usable row.  Columns: the page key,
+    ``item_pos`` (0-based position in ``files``, NULL on a bad page row),
+    ``user_email``, ``fetched_at``, ``reason`` (NULL for a valid item) and the
+    typed item columns of ``item_columns``.  Replays of a bad page row are
+    reported once.  With ``arrival_order`` a page key is judged only on rows
+    fetched up to its chosen row: earlier failed fetches are reported, later
+    copies are not.
 
-    The only shuffle is a window on the page key.  It runs after the typed
-    columns are extracted, so column pruning keeps it to the fields a caller
-    reads, and each window group is bounded by one page's items times its
-    number of stored copies.
+    Rows are chosen before their items are exploded, in one window over the
+    few stored copies of a page, which reuses the partitioning of ``spread_pages``.
     """
-    parsed = parse_pages(spread_pages(pages)).filter(F.col("usable"))
-    exploded = parsed.select(
-        *PAGE_KEY, "user_email", "fetched_at",
-        F.posexplode_outer("files").alias("item_pos", "item"))
-    typed = exploded.select(
-        *PAGE_KEY, F.col("item_pos").cast("int").alias("item_pos"), "user_email", "fetched_at",
-        F.when(F.col("item_pos").isNotNull(), F.expr(item_reason_sql())).alias("item_reason"),
-        *item_columns())
-    first_fetch = F.min("fetched_at").over(Window.partitionBy(*PAGE_KEY))
-    copy_no = F.row_number().over(Window.partitionBy(*PAGE_KEY, "item_pos").orderBy("fetched_at"))
-    chosen = (
-        typed
-        .withColumn("_first_fetch", first_fetch)
-        .filter(F.col("fetched_at") == F.col("_first_fetch"))
-        .withColumn("_copy", copy_no)
-        .filter((F.col("_copy") == 1) & F.col("item_pos").isNotNull())
-        .drop("_first_fetch", "_copy")
-    )
-    if not with_invalid:
-        chosen = chosen.filter(F.col("item_reason").isNull())
-    return chosen
+    earlier = (Window.partitionBy(*PAGE_KEY).orderBy("fetched_at", "_tie")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow - 1))
+    used_at = F.min(F.when(F.col("usable"), F.col("fetched_at"))).over(earlier)
+    bad_at = F.max(F.when(F.col("page_reason").isNotNull(), F.col("fetched_at"))).over(earlier)
+    judged = (
+        parse_pages(spread_pages(pages))
+        .select(*PAGE_KEY, "user_email", "fetched_at", "files", "usable", "page_reason",
+                F.xxhash64("body").alias("_tie"))
+        .withColumns({"_used_at": used_at, "_bad_at": bad_at}))
+    reported = "page_reason IS NOT NULL AND (_bad_at IS NULL OR _bad_at < fetched_at)"
+    if arrival_order:
+        reported += " AND (_used_at IS NULL OR _used_at = fetched_at)"
+    entries = judged.withColumns({"_chosen": F.expr("usable AND _used_at IS NULL"), "_reported": F.expr(reported)}).select(
+        *PAGE_KEY, "user_email", "fetched_at", "page_reason", F.explode(F.expr("""
+            concat(filter(array(named_struct('pos', CAST(NULL AS INT), 'item', CAST(NULL AS VARIANT))), x -> _reported),
+                   CASE WHEN _chosen THEN transform(files, (x, i) -> named_struct('pos', i, 'item', x))
+                        ELSE filter(array(named_struct('pos', 0, 'item', CAST(NULL AS VARIANT))), x -> false) END)
+            """)).alias("_entry"))
+    return (entries.select("*", F.col("_entry.pos").alias("item_pos"), F.col("_entry.item").alias("item"))
+            .select(*PAGE_KEY, "item_pos", "user_email", "fetched_at",
+                    F.when(F.col("item_pos").isNull(), F.col("page_reason")).otherwise(F.expr(item_reason_sql())).alias("reason"),
+                    *item_columns(grant_columns)))
+
+
+def decode_items(pages: DataFrame, grant_columns: list[str] | None = None) -> DataFrame:
+    """The valid items of ``decode_pages``, whose grants hold only ``grant_columns`` if given."""
+    return (decode_pages(pages, grant_columns=grant_columns)
+            .filter(F.col("item_pos").isNotNull() & F.col("reason").isNull()).drop("reason"))
+
+
+def bad_rows(decoded: DataFrame) -> DataFrame:
+    """The rows of ``decode_pages`` that belong in the quarantine."""
+    return decoded.filter(F.col("reason").isNotNull()).select(*PAGE_KEY, "fetched_at", "item_pos", "reason")
 
 
 def with_item_counts(items: DataFrame) -> DataFrame:
@@ -242,19 +254,7 @@ def listing_errors(pages: DataFrame) -> DataFrame:
     ``nextPageToken`` is reported as ``bad_token`` and its items still
     count.
     """
-    page_rows = (
-        parse_pages(spread_pages(pages))
-        .filter(F.col("page_reason").isNotNull())
-        .select(*PAGE_KEY, "fetched_at", F.lit(None).cast("int").alias("item_pos"),
-                F.col("page_reason").alias("reason"))
-        .dropDuplicates(PAGE_KEY + ["fetched_at"])
-    )
-    item_rows = (
-        decode_items(pages, with_invalid=True)
-        .filter(F.col("item_reason").isNotNull())
-        .select(*PAGE_KEY, "fetched_at", "item_pos", F.col("item_reason").alias("reason"))
-    )
-    return page_rows.unionByName(item_rows)
+    return bad_rows(decode_pages(pages))
 
 
 # Item columns controlled by each JSON key, for field selection.

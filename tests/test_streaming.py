@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from canopy.operators import normalize as N
-from canopy.plans.ingest import quarantine_rows
 from canopy.sources import listing as L
 from canopy.sources.catalog_store import CatalogStore
 from canopy.streaming import jobs as S
@@ -97,6 +96,5 @@ def test_quarantine_arrival_order_rule(spark):
     rows = [page(1, 0, 0, "ann", body="oops", minutes=0), page(1, 0, 0, "ann", [item("a")], minutes=1),
             page(1, 0, 0, "ann", body="late oops", minutes=2)]
     pages = pages_df(spark, rows)
-    decoded = L.decode_items(pages, with_invalid=True)
-    assert quarantine_rows(pages, decoded, arrival_order=True).count() == 1
-    assert quarantine_rows(pages, decoded).count() == 2
+    assert L.bad_rows(L.decode_pages(pages, arrival_order=True)).count() == 1
+    assert L.bad_rows(L.decode_pages(pages)).count() == 2
