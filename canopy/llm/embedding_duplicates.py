@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from canopy.llm import hnsw
 from canopy.llm.graph import components
-from canopy.llm.vector_shards import build_shards, load, usable
+from canopy.llm.vector_shards import build_shards, load, spread_searches, usable
 from canopy.session import materialize
 
 
@@ -84,8 +84,9 @@ def embedding_components(rows: DataFrame, id_column: str = "vec_id", vector_colu
     whole = F.struct(*shards.columns)
     one = shards.select(F.col(label_column).alias("label"), "width", "shard", whole.alias("one"))
     two = shards.select(F.col(label_column).alias("label"), "width", F.col("shard").alias("other"), whole.alias("two"))
-    tasks = (one.join(two, ["label", "width"]).where("shard <= other")
-             .repartition(F.xxhash64("label", "width", "shard", "other")).select("one", "two"))
+    pairs = shards.groupBy(label_column, "width").count().agg(F.sum(F.expr("count * (count + 1) / 2"))).first()[0]
+    tasks = spread_searches(one.join(two, ["label", "width"]).where("shard <= other"), int(pairs or 0),
+                            "label", "width", "shard", "other").select("one", "two")
     found = materialize(tasks.mapInArrow(_link_shards(threshold), "id long, links long, label long"), "vector-links")
     groups = components(found.select(F.col("id").alias("a"), F.col("label").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from canopy.llm import hnsw
-from canopy.llm.vector_shards import build_shards, cosines, load, matrix, usable
+from canopy.llm.vector_shards import build_shards, cosines, load, matrix, spread_searches, usable
 
 QUERY_BLOCK = 1024
 
@@ -62,7 +62,8 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, id_column: str = "ve
     blocks = asked.groupBy("width").agg(F.ceil(F.count("*") / QUERY_BLOCK).alias("blocks"))
     packed = (asked.join(blocks, "width").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
               .groupBy("width", "block").applyInArrow(_pack, "width int, query_ids binary, queries binary"))
-    tasks = packed.join(index, "width").repartition(F.xxhash64("query_ids", "shard"))
+    searches = blocks.join(index.groupBy("width").count(), "width").agg(F.sum(F.col("blocks") * F.col("count"))).first()[0]
+    tasks = spread_searches(packed.join(index, "width"), int(searches or 0), "query_ids", "shard")
     hits = tasks.mapInArrow(_search(nearest), "query_id long, id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= nearest)

@@ -12,6 +12,7 @@ from canopy.llm.shingles import mix
 from canopy.session import materialize
 
 SHARD_ROWS = 8192
+MOST_TASKS = 20000  # beyond it, tasks take several searches each
 FIELDS = "ids binary, vectors binary, width int, links array<binary>, beam int"
 
 
@@ -66,6 +67,11 @@ def build_shards(vectors: DataFrame, keys: list[str], audit: int = 5, shard_rows
     return materialize(built, "vector-shards")
 
 
+def spread_searches(searches: DataFrame, count: int, *keys: str) -> DataFrame:
+    """Deal searches, which are few and small but slow, to tasks of their own; adaptive merging goes by bytes."""
+    return searches.repartition(min(4 * max(count, 1), MOST_TASKS), F.xxhash64(*keys))
+
+
 def load(row: dict) -> tuple[np.ndarray, np.ndarray, hnsw.Graph]:
     """Ids, original vectors and graph of one stored shard."""
     ids = np.frombuffer(row["ids"], np.int64)
