@@ -39,6 +39,12 @@ def _smallest_linked(linked: np.ndarray, label: np.ndarray, other: np.ndarray) -
     return found
 
 
+def _weighed(linked: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    """How many vectors each row links with, when a column stands for several copies."""
+    blocks = [linked[at : at + 512] @ copies.astype(float) for at in range(0, len(linked), 512)]
+    return np.concatenate(blocks).astype(np.int64)
+
+
 def _link_shards(threshold: float):
     """Links between two shards, or within one, as a count and a local group for each vector."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,11 +64,12 @@ def _link_shards(threshold: float):
                     left = _smallest_linked(linked, left, right)
                     if same:
                         left = right = np.minimum(left, right)
-                sides = [(one[0], linked.sum(axis=1), left)] + ([] if same else [(two[0], linked.sum(axis=0), right)])
+                copies = [np.frombuffer(row[side]["copies"], np.int64) for side in ("one", "two")]
+                sides = [(one[0], _weighed(linked, copies[1]), left)] + ([] if same else [(two[0], _weighed(linked.T, copies[0]), right)])
                 for ids, count, label in sides:
                     some = count > 0
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[some]), pa.array(count[some].astype(np.int64)), pa.array(label[some])],
+                        [pa.array(ids[some]), pa.array(count[some]), pa.array(label[some])],
                         names=["id", "links", "label"])
     return run
 
@@ -77,10 +84,15 @@ def embedding_components(rows: DataFrame, id_column: str = "vec_id", vector_colu
     components, and rows without a label, link with nothing.  Rows that repeat an
     id share one vector, the smallest.  Every shard is searched from every other
     shard of its label, with beams that passed a recall audit and widen while a
-    vector still finds links; no link below the threshold is reported.
+    vector still finds links; no link below the threshold is reported.  Equal
+    vectors are searched as one.
     """
-    shards = build_shards(usable(rows.where(F.col(label_column).isNotNull()), id_column, vector_column, label_column),
-                          [label_column])
+    vectors = usable(rows.where(F.col(label_column).isNotNull()), id_column, vector_column, label_column)
+    vectors = materialize(vectors.withColumn("content", F.sha2(F.col("vector").cast("string"), 256)), "vectors")
+    same = [label_column, "content"]
+    distinct = vectors.groupBy(*same).agg(
+        F.min("id").alias("first"), F.count("*").alias("copies"), F.any_value("vector").alias("vector"), F.any_value("width").alias("width"))
+    shards = build_shards(distinct.withColumnRenamed("first", "id").drop("content"), [label_column])
     whole = F.struct(*shards.columns)
     one = shards.select(F.col(label_column).alias("label"), "width", "shard", whole.alias("one"))
     two = shards.select(F.col(label_column).alias("label"), "width", F.col("shard").alias("other"), whole.alias("two"))
@@ -90,7 +102,11 @@ def embedding_components(rows: DataFrame, id_column: str = "vec_id", vector_colu
     found = materialize(tasks.mapInArrow(_link_shards(threshold), "id long, links long, label long"), "vector-links")
     groups = components(found.select(F.col("id").alias("a"), F.col("label").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    named = links.join(groups, links.id == groups.node).select("id", "links", "component")
+    named = (vectors.select("id", *same).join(distinct.select(*same, "first", "copies"), same)
+             .join(links.withColumnRenamed("id", "first"), "first", "left")
+             .join(groups.withColumnRenamed("node", "first"), "first", "left")
+             .select("id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"),
+                     F.coalesce("component", "first").alias("component")))
     own = F.col(id_column).cast("long")
     return (rows.select(own.alias("own")).join(named, F.col("own") == F.col("id"), "left")
             .select(F.col("own").alias(id_column), F.coalesce("links", F.lit(0)).alias("n_links"),

@@ -13,7 +13,7 @@ from canopy.session import materialize
 
 SHARD_ROWS = 8192
 MOST_TASKS = 20000  # beyond it, tasks take several searches each
-FIELDS = "ids binary, vectors binary, width int, links array<binary>, beam int"
+FIELDS = "ids binary, vectors binary, width int, links array<binary>, beam int, copies binary"
 
 
 def usable(rows: DataFrame, id_column: str, vector_column: str, *keys: str) -> DataFrame:
@@ -43,10 +43,12 @@ def _build(keys: list[str], audit: int):
         ids, vectors = ids[order], matrix(table.column("vector"), width)[order]
         graph = hnsw.build(hnsw.unit(vectors))
         beam = hnsw.audited_beam(graph, audit)
+        copies = table.column("copies").to_numpy()[order] if "copies" in table.column_names else np.ones(len(ids), np.int64)
         own = {k: table.column(k).slice(0, 1) for k in [*keys, "shard"]}
         return pa.table(own | {
             "ids": [ids.tobytes()], "vectors": [vectors.tobytes()], "width": pa.array([width], pa.int32()),
-            "links": [[x.tobytes() for x in graph.layers]], "beam": pa.array([beam], pa.int32())})
+            "links": [[x.tobytes() for x in graph.layers]], "beam": pa.array([beam], pa.int32()),
+            "copies": [copies.tobytes()]})
     return run
 
 
@@ -54,7 +56,8 @@ def build_shards(vectors: DataFrame, keys: list[str], audit: int = 5, shard_rows
     """Write one row per shard: ids, vectors and the graph's layers as flat arrays, and the beam that passed its audit.
 
     Vectors share a shard only if ``keys`` and their length are equal; a group
-    takes as many shards as keep each near ``shard_rows``.
+    takes as many shards as keep each near ``shard_rows``.  A column ``copies``
+    (long), if there, is stored beside the ids.
     """
     by = [*keys, "width"]
     sizes = vectors.groupBy(*by).agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
