@@ -72,3 +72,11 @@ def test_beams_reach_high_recall():
     _, score = hnsw.search(graph, x[:200], hnsw.audited_beam(graph, 5))
     best = np.sort(x[:200] @ x.T, axis=1)[:, ::-1][:, :5]
     assert (score[:, :5] >= best - 1e-6).mean() > 0.95
+
+
+def test_equal_vectors_count_as_links_of_their_own(spark):
+    rows = [(5, [1.0, 0.0], "a"), (3, [1.0, 0.0], "a"), (9, [1.0, 0.0], "a"), (1, [1.0, 0.1], "a"), (2, [0.0, 1.0], "a"),
+            (4, [1.0, 0.0], "b"), (6, [0.0, 1.0], "b"), (7, [0.0, 1.0], "b"), (8, [0.0, 1.0], None)]
+    found = embedding_components(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string"))
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found.collect()} == {
+        1: (3, 1), 3: (3, 1), 5: (3, 1), 9: (3, 1), 2: (0, 2), 4: (0, 4), 6: (1, 6), 7: (1, 6), 8: (0, 8)}
