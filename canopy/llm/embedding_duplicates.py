@@ -15,6 +15,13 @@ from canopy.llm.vector_shards import build_shards, load, spread_searches, usable
 from canopy.session import materialize
 
 
+def _audit(threshold: float):
+    """The beam that finds 99.9 % of the links of vectors that lie just within ``threshold`` of sampled nodes."""
+    def run(graph: hnsw.Graph) -> int:
+        return hnsw.audited_beam(graph, hnsw.near_nodes(graph, min(threshold + 1e-4, 1.0)), lambda s: threshold - 1e-5, 0.999)
+    return run
+
+
 def _linked(shard, queries: np.ndarray, threshold: float, beam: int) -> np.ndarray:
     """Which of the shard's vectors (columns) each query (rows) links with, decided in double precision."""
     _, vectors, graph = shard
@@ -92,7 +99,7 @@ def embedding_components(rows: DataFrame, id_column: str = "vec_id", vector_colu
     same = [label_column, "content"]
     distinct = vectors.groupBy(*same).agg(
         F.min("id").alias("first"), F.count("*").alias("copies"), F.any_value("vector").alias("vector"), F.any_value("width").alias("width"))
-    shards = build_shards(distinct.withColumnRenamed("first", "id").drop("content"), [label_column])
+    shards = build_shards(distinct.withColumnRenamed("first", "id").drop("content"), [label_column], _audit(threshold))
     whole = F.struct(*shards.columns)
     one = shards.select(F.col(label_column).alias("label"), "width", "shard", whole.alias("one"))
     two = shards.select(F.col(label_column).alias("label"), "width", F.col("shard").alias("other"), whole.alias("two"))

@@ -8,6 +8,7 @@ searched in blocks, so that numpy works on many beams at once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,7 @@ import numpy as np
 LINKS = 16  # per node; twice as many in the lowest layer
 BUILD_BEAM = 48
 _BLOCK = 256  # beams advanced together
-_STEPS = 4  # nodes that a beam expands at a time
+_STEPS = 4  # nodes that a beam expands at a time, at least
 
 
 @dataclass
@@ -53,7 +54,7 @@ def _beams(vectors, links, queries, entry, width):
         best = np.argpartition(-all_score, width - 1, axis=1)[:, :width]
         all_ids, all_score, all_done = (np.take_along_axis(v, best, 1) for v in (all_ids, all_score, all_done))
         waiting = np.where(all_done, -np.inf, all_score)
-        steps = min(_STEPS, width)
+        steps = min(max(_STEPS, width // 16), width)
         pick = np.argpartition(-waiting, steps - 1, axis=1)[:, :steps]
         usable = np.isfinite(np.take_along_axis(waiting, pick, 1))
         expand = np.where(usable, np.take_along_axis(all_ids, pick, 1), -1)
@@ -168,32 +169,49 @@ def search(graph: Graph, queries: np.ndarray, width: int) -> tuple[np.ndarray, n
     return ids, score
 
 
-def audited_beam(graph: Graph, nearest: int, target: float = 0.98, start: int = 64, sample: int = 64) -> int:
-    """Smallest doubled beam whose ``nearest`` best for sampled nodes reach ``target`` recall against a full scan."""
+def audited_beam(graph: Graph, queries: np.ndarray, floor, target: float, start: int = 64) -> int:
+    """Smallest doubled beam that finds the share ``target`` of what a full scan finds, as a mean over ``queries``.
+
+    Nodes count whose cosine reaches ``floor(cosines)``, given all nodes'
+    cosines, nearest first.  Of more nodes than fit a beam, those that fit count.
+    """
     count = len(graph.vectors)
-    queries = graph.vectors[np.unique(np.linspace(0, count - 1, sample).astype(int))]
-    near = queries @ graph.vectors.T
-    goal = np.sort(near, axis=1)[:, ::-1][:, : min(nearest, count)] - 1e-6
+    near = np.sort(queries @ graph.vectors.T, axis=1)[:, ::-1]
+    least = np.broadcast_to(floor(near), len(queries))[:, None]
+    wanted = (near >= least).sum(axis=1)
     width = start
     while width < count:
         _, score = search(graph, queries, width)
-        if (score[:, : goal.shape[1]] >= goal).mean() >= target:
+        if ((score >= least).sum(axis=1) / np.clip(wanted, 1, width)).mean() >= target:
             return width
         width *= 2
     return count
 
 
-def search_until(graph: Graph, queries: np.ndarray, width: int, floor) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def near_nodes(graph: Graph, cosine: float, sample: int = 256) -> np.ndarray:
+    """Queries that each have the given cosine with a sampled node."""
+    nodes = graph.vectors[np.unique(np.linspace(0, len(graph.vectors) - 1, sample).astype(int))]
+    aside = np.random.default_rng(0).standard_normal(nodes.shape)
+    aside -= (aside * nodes).sum(axis=1, keepdims=True) * nodes
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    return (cosine * nodes + np.sqrt(1 - cosine * cosine) * aside).astype(np.float32)
+
+
+def search_until(graph: Graph, queries: np.ndarray, width: int, floor) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Search, widening the beam of every query whose worst hit still reaches ``floor(cosines)``.
 
-    Returns blocks (query rows, positions, cosines); so a query gets all nodes
-    above its floor however many there are.
+    Yields blocks (query rows, positions, cosines); so a query gets all nodes
+    above its floor however many there are.  A beam whose links would lead to
+    most of the shard gives way to a comparison with all of it.
     """
-    left, blocks = np.arange(len(queries)), []
+    left, count = np.arange(len(queries)), len(graph.vectors)
     while len(left):
-        ids, score = search(graph, queries[left], width)
-        worst = score[:, -1]  # infinite if fewer nodes can be reached than fit the beam
-        full = ((worst >= floor(score)) | ~np.isfinite(worst)) & (width < len(graph.vectors))
-        blocks.append((left[~full], ids[~full], score[~full]))
-        left, width = left[full], 4 * width
-    return blocks
+        again = []
+        for at in range(0, len(left), _BLOCK):
+            rows = left[at : at + _BLOCK]
+            ids, score = search(graph, queries[rows], width)
+            worst = score[:, -1]  # infinite if fewer nodes can be reached than fit the beam
+            full = ((worst >= floor(score)) | ~np.isfinite(worst)) & (width < count)
+            yield rows[~full], ids[~full], score[~full]
+            again.append(rows[full])
+        left, width = np.concatenate(again), 4 * width if 4 * width * LINKS < count else count

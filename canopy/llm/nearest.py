@@ -21,6 +21,14 @@ def _pack(table: pa.Table) -> pa.Table:
                      "queries": [matrix(table.column("vector"), width).tobytes()]})
 
 
+def _audit(nearest: int):
+    """The beam that finds 98 % of the ``nearest`` nodes of sampled ones."""
+    def run(graph: hnsw.Graph) -> int:
+        last = min(nearest, len(graph.vectors)) - 1
+        return hnsw.audited_beam(graph, hnsw.near_nodes(graph, 1.0, 64), lambda s: s[:, last] - 1e-6, 0.98)
+    return run
+
+
 def _search(nearest: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,7 +65,7 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, id_column: str = "ve
     non-finite components) take no part, and vectors of different lengths don't
     meet.  Queries travel in blocks, each to every shard.
     """
-    index = build_shards(usable(rows, id_column, vector_column), [], nearest + 1)
+    index = build_shards(usable(rows, id_column, vector_column), [], _audit(nearest + 1))
     asked = usable(queries, id_column, vector_column)
     blocks = asked.groupBy("width").agg(F.ceil(F.count("*") / QUERY_BLOCK).alias("blocks"))
     packed = (asked.join(blocks, "width").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))

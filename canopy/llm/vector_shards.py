@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,14 +37,14 @@ def matrix(column, width: int) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
-def _build(keys: list[str], audit: int):
+def _build(keys: list[str], audit: Callable[[hnsw.Graph], int]):
     def run(table: pa.Table) -> pa.Table:
         width = table.column("width")[0].as_py()
         ids = table.column("id").to_numpy()
         order = np.lexsort((ids, mix(ids.view(np.uint64))))  # random, yet the same in every run
         ids, vectors = ids[order], matrix(table.column("vector"), width)[order]
         graph = hnsw.build(hnsw.unit(vectors))
-        beam = hnsw.audited_beam(graph, audit)
+        beam = audit(graph)
         copies = table.column("copies").to_numpy()[order] if "copies" in table.column_names else np.ones(len(ids), np.int64)
         own = {k: table.column(k).slice(0, 1) for k in [*keys, "shard"]}
         return pa.table(own | {
@@ -52,8 +54,8 @@ def _build(keys: list[str], audit: int):
     return run
 
 
-def build_shards(vectors: DataFrame, keys: list[str], audit: int = 5, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """Write one row per shard: ids, vectors and the graph's layers as flat arrays, and the beam that passed its audit.
+def build_shards(vectors: DataFrame, keys: list[str], audit: Callable[[hnsw.Graph], int], shard_rows: int = SHARD_ROWS) -> DataFrame:
+    """Write one row per shard: ids, vectors and the graph's layers as flat arrays, and the beam that ``audit`` found.
 
     Vectors share a shard only if ``keys`` and their length are equal; a group
     takes as many shards as keep each near ``shard_rows``.  A column ``copies``

@@ -69,7 +69,7 @@ def test_equal_vectors_tie_to_smaller_ids(spark):
 def test_beams_reach_high_recall():
     x = hnsw.unit(made_up_vectors(3000, 32))
     graph = hnsw.build(x)
-    _, score = hnsw.search(graph, x[:200], hnsw.audited_beam(graph, 5))
+    _, score = hnsw.search(graph, x[:200], hnsw.audited_beam(graph, x[200:300], lambda s: s[:, 4] - 1e-6, 0.98))
     best = np.sort(x[:200] @ x.T, axis=1)[:, ::-1][:, :5]
     assert (score[:, :5] >= best - 1e-6).mean() > 0.95
 
@@ -80,3 +80,14 @@ def test_equal_vectors_count_as_links_of_their_own(spark):
     found = embedding_components(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string"))
     assert {r.vec_id: (r.n_links, r.component_id) for r in found.collect()} == {
         1: (3, 1), 3: (3, 1), 5: (3, 1), 9: (3, 1), 2: (0, 2), 4: (0, 4), 6: (1, 6), 7: (1, 6), 8: (0, 8)}
+
+
+def test_large_groups_of_near_copies_lose_no_link(spark):
+    rng = np.random.default_rng(5)
+    center = rng.normal(size=24)
+    x = np.concatenate([rng.normal(size=(900, 24)), center + 0.12 * rng.normal(size=(600, 24))])
+    rows = spark.createDataFrame([(k, v.tolist(), 0) for k, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    links = (x @ x.T >= 0.98).sum(axis=1) - 1
+    assert links.max() > 256
+    assert {r.vec_id: r.n_links for r in embedding_components(rows).collect()} == dict(enumerate(links.tolist()))
