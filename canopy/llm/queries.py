@@ -88,9 +88,14 @@ def held_out() -> Column:
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.LineModel:
-    """A model fitted on the labelled documents that aren't held out."""
-    known = labels.where(F.col("quality").isNotNull() & ~held_out()).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    return quality.fit_on(docs.select("doc_id", "text").join(known, "doc_id"))
+    """A model fitted on at most ``quality.SAMPLE`` labelled documents that aren't held out.
+
+    They are drawn by a hash of their ids, so that only drawn texts move.
+    """
+    known = (labels.where(F.col("quality").isin(0, 1) & ~held_out()).groupBy("doc_id").agg(F.min("quality").alias("quality"))
+             .join(docs.select("doc_id"), "doc_id", "left_semi"))
+    drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(quality.SAMPLE)
+    return quality.fit_on(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
