@@ -208,6 +208,50 @@ def inherited_public_exposure(paths: DataFrame, files: DataFrame, grants: DataFr
     return pairs.join(exposing, "folder_id", "inner").select("id", "folder_id", "widest")
 
 
+def _nodes_above(paths: DataFrame) -> DataFrame:
+    """(file_id, above): every node that lies strictly above a node on some path, once."""
+    return paths.select("file_id", F.explode(F.expr("slice(path, 1, size(path) - 1)")).alias("above")).distinct()
+
+
+def effective_access(paths: DataFrame, files: DataFrame, grants: DataFrame) -> DataFrame:
+    """Who reaches each file through its own live grants or those of any node above it.
+
+    The grantee is an address, else a domain, in lower case; NULL stands for
+    everyone.  ``direct`` tells whether the file itself is shared so, and
+    ``inherited_from`` counts the nodes above that pass the access down.
+    """
+    live = grants.filter(~F.coalesce("deleted", F.lit(False))).select(
+        F.col("file_id").alias("above"), "perm_type",
+        F.coalesce(F.lower("email_address"), F.lower("domain")).alias("grantee")).distinct()
+    ids = files.select(F.col("id").alias("file_id")).distinct()
+    reach = _nodes_above(paths).unionByName(ids.withColumn("above", F.col("file_id")))
+    return (
+        reach.join(live, "above").join(ids, "file_id", "left_semi")
+        .groupBy("file_id", "perm_type", "grantee").agg(
+            F.max(F.col("above") == F.col("file_id")).alias("direct"),
+            F.count_if(F.col("above") != F.col("file_id")).alias("inherited_from"))
+    )
+
+
+def owner_departure_impact(paths: DataFrame, files: DataFrame, grants: DataFrame) -> DataFrame:
+    """Per owner: files, those that nobody else reaches, and files of others below the owner's own."""
+    owned = (files.select(F.col("id").alias("file_id"), F.lower(first_owner_email("owners")).alias("owner"))
+             .filter(F.col("owner").isNotNull()).distinct())
+    shared = (effective_access(paths, files, grants).join(owned, "file_id")
+              .filter(~F.col("grantee").eqNullSafe(F.col("owner")))
+              .select("file_id", F.lit(True).alias("_shared")).distinct())
+    holders = owned.select(F.col("file_id").alias("above"), F.col("owner").alias("_holder"))
+    below = (_nodes_above(paths).join(holders, "above").join(owned, "file_id")
+             .filter(F.col("owner") != F.col("_holder")).select("_holder", "file_id").distinct()
+             .groupBy(F.col("_holder").alias("owner")).agg(F.count("*").alias("_below")))
+    return (
+        owned.join(shared, "file_id", "left")
+        .groupBy("owner").agg(F.count("*").alias("files"), F.count_if(F.col("_shared").isNull()).alias("sole_access"))
+        .join(below, "owner", "left")
+        .select("owner", "files", "sole_access", F.coalesce("_below", F.lit(0)).alias("others_below"))
+    )
+
+
 def label_search(labels: DataFrame, term: str) -> DataFrame:
     """Paths whose label contains ``term``, ignoring case; NULL labels never match."""
     return labels.filter(F.coalesce(F.lower("label").contains(term.lower()), F.lit(False))).select(

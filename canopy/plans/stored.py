@@ -207,3 +207,15 @@ def permission_inheritance_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Files that lack the wide sharing of a folder somewhere above them."""
     h = StoredHierarchy(spark, base)
     return R.inheritance_gaps(h.files, h.catalog.file_grants, h.paths)
+
+
+def effective_access(spark: SparkSession, base: str) -> DataFrame:
+    """Who reaches each stored file, once sharing passes down from everything above it."""
+    h = StoredHierarchy(spark, base)
+    return R.effective_access(h.paths, h.files, h.catalog.file_grants)
+
+
+def owner_departure_impact(spark: SparkSession, base: str) -> DataFrame:
+    """What is at stake when an owner's account is closed."""
+    h = StoredHierarchy(spark, base)
+    return R.owner_departure_impact(h.paths, h.files, h.catalog.file_grants)

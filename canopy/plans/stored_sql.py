@@ -204,3 +204,40 @@ FROM file_grants g JOIN f ON f.id = g.file_id
 WHERE f.owner IS NOT NULL AND g.perm_type IN ('user', 'group') AND g.email_address IS NOT NULL
   AND lower(regexp_extract(g.email_address, '[^@]*$')) <> lower(regexp_extract(f.owner, '[^@]*$'))
 """
+
+_ACCESS_CTE = HIERARCHY_CTE + """
+, live AS (
+  SELECT DISTINCT file_id, perm_type, coalesce(lower(email_address), lower(domain)) AS grantee
+  FROM file_grants WHERE deleted IS NOT TRUE
+),
+given AS (
+  SELECT file_id, perm_type, grantee, file_id AS giver FROM live WHERE file_id IN (SELECT id FROM stored)
+  UNION
+  SELECT p.file_id, l.perm_type, l.grantee, p.ancestor_id FROM prefixes p JOIN live l ON l.file_id = p.ancestor_id
+  WHERE p.k < p.depth AND p.file_id IN (SELECT id FROM stored)
+)
+"""
+
+EFFECTIVE_ACCESS_SQL = _ACCESS_CTE + """
+SELECT file_id, perm_type, grantee, bool_or(giver = file_id) AS direct,
+       count(*) FILTER (WHERE giver <> file_id) AS inherited_from
+FROM given GROUP BY file_id, perm_type, grantee
+"""
+
+OWNER_DEPARTURE_IMPACT_SQL = _ACCESS_CTE + """
+, owned AS (
+  SELECT id, lower(json_extract_string(owners, '$[0].emailAddress')) AS owner FROM stored
+  WHERE json_extract_string(owners, '$[0].emailAddress') IS NOT NULL
+),
+shared AS (
+  SELECT DISTINCT o.id FROM owned o JOIN given g ON g.file_id = o.id WHERE g.grantee IS DISTINCT FROM o.owner
+),
+below AS (
+  SELECT a.owner, count(DISTINCT p.file_id) AS n
+  FROM prefixes p JOIN owned a ON a.id = p.ancestor_id JOIN owned f ON f.id = p.file_id
+  WHERE p.k < p.depth AND a.owner <> f.owner GROUP BY a.owner
+)
+SELECT o.owner, count(*) AS files, count(*) FILTER (WHERE o.id NOT IN (SELECT id FROM shared)) AS sole_access,
+       coalesce(any_value(b.n), 0) AS others_below
+FROM owned o LEFT JOIN below b ON b.owner = o.owner GROUP BY o.owner
+"""

@@ -37,6 +37,8 @@ CASES = {
     "trashed_but_shared_files": (stored.trashed_but_shared_files, stored_sql.TRASHED_BUT_SHARED_FILES_SQL),
     "stale_public_files": (stored.stale_public_files, stored_sql.STALE_PUBLIC_FILES_SQL),
     "external_domain_shares": (stored.external_domain_shares, stored_sql.EXTERNAL_DOMAIN_SHARES_SQL),
+    "effective_access": (stored.effective_access, stored_sql.EFFECTIVE_ACCESS_SQL),
+    "owner_departure_impact": (stored.owner_departure_impact, stored_sql.OWNER_DEPARTURE_IMPACT_SQL),
 }
 
 
