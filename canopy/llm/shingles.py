@@ -70,6 +70,19 @@ def word_hashes(data: np.ndarray) -> np.ndarray:
     return np.concatenate(parts)
 
 
+def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of a text's bytes starts and ends."""
+    edge = np.flatnonzero(np.diff(_SPACE[data], prepend=True, append=True))
+    return edge[0::2], edge[1::2]
+
+
+def run_hashes(words: np.ndarray, starts: np.ndarray, width: int, base: int) -> np.ndarray:
+    """One hash per run of ``width`` words, for the runs that begin at ``starts``; ``base`` is any odd number."""
+    total = np.zeros(len(words) + 1, dtype=np.uint64)
+    np.cumsum(words * _power(base, len(words))[: len(words)], out=total[1:])
+    return mix((total[starts + width] - total[starts]) * _power(pow(base, -1, 1 << 64), len(words))[starts])
+
+
 def shingle_set(words: np.ndarray, width: int = 5) -> np.ndarray:
     """Sorted distinct shingle hashes of a sequence of word hashes."""
     if not len(words):

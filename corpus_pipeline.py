@@ -25,10 +25,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document has; drop documents of which nothing is left."""
     cut = line_dedup.remove_repeated_lines(docs)
-    changed = F.size("removed_lines") > 0
+    changed = F.size("removed_lines") + F.size("shortened_lines") > 0
     return (cut.where(~changed | (F.col("text") != ""))
             .withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-            .drop("removed_lines"))
+            .drop("removed_lines", "shortened_lines"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -48,6 +48,30 @@ def test_repeated_lines_equal_plain_python(spark):
     assert remove_repeated_lines(frame(spark, [])).collect() == []
 
 
+def test_passages_inside_lines_are_cut(spark):
+    rng = random.Random(8)
+
+    def say(n):
+        return " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+
+    rows, planted = [], {}
+    for k in range(0, 120, 2):
+        passage, before, after = say(50 + k % 7), say(rng.randrange(40)), say(rng.randrange(40))
+        rows.append((k, f"{say(30)} {passage} {say(30)}\n{say(5)}", "s"))
+        wrapped = passage.replace(" ", "\n", 1) if k % 4 else passage
+        rows.append((k + 1, f"{before} {wrapped} {after}", "s"))
+        planted[k + 1] = passage.split(), before.split() + after.split()
+    found = {r.doc_id: r for r in remove_repeated_lines(frame(spark, rows)).collect()}
+    for i, text, _ in rows:
+        if i not in planted:
+            assert found[i].text == text and not found[i].removed_lines and not found[i].shortened_lines
+            continue
+        passage, own = planted[i]
+        left = found[i].text.split()
+        assert [w for w in left if w in set(own)] == own
+        assert len(left) - len(own) <= len(passage) - 25 and found[i].removed_lines + found[i].shortened_lines
+
+
 def weights(spark):
     return spark.createDataFrame([("a", 6.0, 4.0), ("b", 2.0, 2.0), ("c", 0.5, 1.5), (None, 5.0, 5.0)], "source string, start double, end double")
 
