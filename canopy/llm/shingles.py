@@ -9,6 +9,7 @@ whole word sequence as the only shingle, a text without words has none.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 
@@ -83,6 +84,12 @@ def run_hashes(words: np.ndarray, starts: np.ndarray, width: int, base: int) ->
     return mix((total[starts + width] - total[starts]) * _power(pow(base, -1, 1 << 64), len(words))[starts])
 
 
+@cache
+def _factors(width: int) -> np.ndarray:
+    """Unrelated odd factors, one per place in a shingle: sums of some must not equal sums of others."""
+    return mix(np.arange(width, dtype=np.uint64)) | np.uint64(1)
+
+
 def shingle_set(words: np.ndarray, width: int = 5) -> np.ndarray:
     """Sorted distinct shingle hashes of a sequence of word hashes."""
     if not len(words):
@@ -90,7 +97,7 @@ def shingle_set(words: np.ndarray, width: int = 5) -> np.ndarray:
     count = max(1, len(words) - width + 1)
     total = np.zeros(count, dtype=np.uint64)
     for k in range(min(width, len(words))):
-        total += words[k : k + count] * np.uint64(2 * k * k + 6 * k + 0x5851F42D4C957F2D)
+        total += words[k : k + count] * _factors(width)[k]
     ordered = np.sort(mix(total))
     keep = np.ones(count, dtype=bool)
     np.not_equal(ordered[1:], ordered[:-1], out=keep[1:])

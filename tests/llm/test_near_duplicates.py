@@ -1,10 +1,13 @@
+import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 
 from canopy.llm.graph import components
 from canopy.llm.near_duplicates import jaccard_components
+from canopy.llm.shingles import shingle_set, word_hashes
 
 SCHEMA = "doc_id long, text string, size int, band string"
 
@@ -55,6 +58,13 @@ def test_components_equal_all_pairs(spark):
     assert len({c for _, c in found.values()}) < len(rows) - 20
 
 
+@pytest.mark.parametrize("letters", ["ab", "abc"])
+def test_shingles_of_few_words_differ(letters):
+    made = [" ".join(x).encode() for x in itertools.product(letters, repeat=5)]
+    hashes = {int(shingle_set(word_hashes(np.frombuffer(x, np.uint8)))[0]) for x in made}
+    assert len(hashes) == len(set(made))
+
+
 def test_missing_and_repeated_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b c d e f", 1, None), (4, "a b c d e f", 1, None), (4, "a b c d e f", 1, None),
                                   (9, "A b c d e f", None, None)], SCHEMA)
