@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from canopy.llm.token_counts import SPLIT
 
 STRETCH = 1 << 18  # characters handed to the encoder at a time
+LONGEST_SPACE = 1 << 16  # characters of white space left to the encoder's pattern matcher, whose stack overflows on a million
 _BOUNDARY = regex.compile(r"(?<=\S)(?=\s)")
+_LONG_SPACE = regex.compile(r"\s{%d,}+" % LONGEST_SPACE)
 
 
 def encoding(ranks: str, pattern: str = SPLIT) -> tiktoken.Encoding:
@@ -41,7 +43,13 @@ def encode(encoder: tiktoken.Encoding, text: str) -> array:
     """Ids of a whole text, 4 bytes each."""
     ids = array("I")
     for part in stretches(text):
-        ids.extend(encoder.encode_ordinary(part))
+        at = 0
+        for space in _LONG_SPACE.finditer(part):
+            end = space.end() - (space.end() < len(part))  # the last one is matched with what follows
+            ids.extend(encoder.encode_ordinary(part[at : space.start()]))
+            ids.extend(encoder._encode_single_piece(part[space.start() : end]))
+            at = end
+        ids.extend(encoder.encode_ordinary(part[at:]))
     return ids
 
 

@@ -46,6 +46,15 @@ def test_stretches_do_not_change_the_ids():
         assert encoder.decode_bytes(encode(encoder, text)) == text.encode()
 
 
+def test_long_white_space():
+    encoder = encoding(os.path.join(FOLDER, "byte_bpe_50k.tiktoken"))
+    for space in (" ", "\n", " \n\t"):
+        for text in (f"a{space * 70_000}b", f"a.{space * 70_000}", f"{space * 70_000}!\n{space * 70_000}\n1"):
+            assert encode(encoder, text).tolist() == encoder.encode_ordinary(text)
+    for text in (" " * 2_000_000, "a" + "\n" * 2_000_000 + " b"):
+        assert encoder.decode_bytes(encode(encoder, text)) == text.encode()
+
+
 def test_round_trip(spark):
     path = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
     rows = [(k, t, 1, "x") for k, t in enumerate([*odd_texts()[:50], None])]
