@@ -32,10 +32,14 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-copies."""
+    """Keep the document with the smallest id of each group of near-copies.
+
+    Of rows equal in id and text one stays.  Different texts under one id count
+    as one document: all go if any of them is a near-copy of a smaller id.
+    """
     groups = near_duplicates.jaccard_components(docs)
     copies = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from canopy.llm.graph import components
 from canopy.llm.near_duplicates import jaccard_components
 from canopy.llm.shingles import shingle_set, word_hashes
+from corpus_pipeline import keep_one_of_near_copies
 
 SCHEMA = "doc_id long, text string, size int, band string"
 
@@ -73,6 +74,14 @@ def test_missing_and_repeated_ids_and_empty_table(spark):
     assert jaccard_components(docs.limit(0)).collect() == []
 
 
+def test_one_row_of_each_document_stays(spark):
+    texts = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (2, "own words"), (3, "others"), (3, "more")]
+    docs = spark.createDataFrame([(i, t, 1, None) for i, t in texts], SCHEMA)
+    found = keep_one_of_near_copies(spark, docs, "")
+    assert found.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in found.collect()) == [(1, "a b c d e f"), (3, "more"), (3, "others")]
+
+
 @pytest.mark.parametrize("edges,labels", [
     ([(k, k + 1) for k in range(40)], dict.fromkeys(range(41), 0)),
     ([(5, 3), (3, 5), (9, 9), (7, 8), (None, 2)], {3: 3, 5: 3, 9: 9, 7: 7, 8: 7}),
