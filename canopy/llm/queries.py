@@ -12,8 +12,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm import bpe, chat, curriculum, embedding_duplicates, line_dedup, near_duplicates, nearest, quality, sharding, token_counts
+from canopy.llm import (
+    bpe,
+    chat,
+    collocations,
+    conversation_repair,
+    curriculum,
+    embedding_duplicates,
+    line_dedup,
+    near_duplicates,
+    nearest,
+    quality,
+    sharding,
+    token_counts,
+)
 from canopy.operators.numbering import dense_sequence
+from canopy.session import materialize
 from canopy.sources.tables import read_table
 
 
@@ -110,3 +124,23 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Eight shards of nearly equal bytes in which equal texts stay together."""
     return sharding.balanced_shards(read_table(spark, folder, "documents"), 8).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most, of those that occur 100 times or more."""
+    return collocations.collocations(read_table(spark, folder, "documents", ["text", "lang"]), min_count=100, top=2000)
+
+
+def repaired_conversation_digests(ids: DataFrame, turns: DataFrame) -> DataFrame:
+    """For each conversation of ``ids`` (conv_id): the faults of its ``turns``, the cheapest repair, and a digest of the result."""
+    inspected = materialize(conversation_repair.inspect_turns(turns), "inspected-turns")
+    audits = materialize(conversation_repair.audit_conversations(inspected), "conversation-audits")
+    line = F.struct("position", F.concat("role", F.lit(":"), "text").alias("line"))
+    digests = (conversation_repair.repaired_turns(inspected, audits).groupBy(F.col("conv_id").alias("_said"))
+               .agg(F.sha2(F.array_join(F.transform(F.array_sort(F.collect_list(line)), lambda x: x.line), "\n"), 256).alias("digest")))
+    found = audits.join(digests, F.col("conv_id").eqNullSafe(F.col("_said")), "left").withColumnRenamed("conv_id", "_audited")
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return (ids.select("conv_id").distinct().join(found, F.col("conv_id").eqNullSafe(F.col("_audited")), "left")
+            .select("conv_id", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts),
+                    F.coalesce("audit", F.lit("")).alias("audit"),
+                    F.coalesce("digest", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256")))
