@@ -25,15 +25,6 @@ _CHUNK = 1 << 19  # bytes of short texts hashed together
 _BASES = 0x9FB21C651E98DF25, 0xA0761D6478BD642F
 
 
-def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
-    """The smallest or largest of every ``width`` neighbouring values."""
-    span = 1
-    while 2 * span <= width:
-        values = best(values[:-span], values[span:])
-        span *= 2
-    return best(values[: len(values) - width + span], values[width - span :])
-
-
 def run_starts(words: np.ndarray, ends: np.ndarray, lines: np.ndarray) -> np.ndarray:
     """Numbers of the words at which runs begin, in order.
 
@@ -45,9 +36,9 @@ def run_starts(words: np.ndarray, ends: np.ndarray, lines: np.ndarray) -> np.nda
     picked[lines] = True
     if len(words) >= REACH:
         order = shingles.mix(words + np.append(words[1:], words[:1]) * np.uint64(_BASES[0])) | np.uint64(1)
-        least = _sliding(order, REACH, np.minimum)
+        least = shingles.sliding(order, REACH, np.minimum)
         least[here[: len(least)] + REACH > ends[: len(least)]] = 0  # reaches into the next text
-        picked |= _sliding(np.pad(least, REACH - 1), REACH, np.maximum) == order
+        picked |= shingles.sliding(np.pad(least, REACH - 1), REACH, np.maximum) == order
     return np.flatnonzero(picked & (here + RUN <= ends))
 
 

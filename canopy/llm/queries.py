@@ -23,6 +23,7 @@ from canopy.llm import (
     near_duplicates,
     nearest,
     quality,
+    repeated_bytes,
     sharding,
     token_counts,
 )
@@ -131,6 +132,15 @@ def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
     return collocations.collocations(read_table(spark, folder, "documents", ["text", "lang"]), min_count=100, top=2000)
 
 
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document an earlier place has in strings of 100 bytes, and a digest of what is left."""
+    cut = repeated_bytes.remove_repeated_bytes(read_table(spark, folder, "documents", ["doc_id", "text"]))
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda total, x: total + x.end - x.start)
+    return cut.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), gone.alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2(F.coalesce("kept", F.lit("").cast("binary")), 256).alias("kept_sha256"))
+
+
 def repaired_conversation_digests(ids: DataFrame, turns: DataFrame) -> DataFrame:
     """For each conversation of ``ids`` (conv_id): the faults of its ``turns``, the cheapest repair, and a digest of the result."""
     inspected = materialize(conversation_repair.inspect_turns(turns), "inspected-turns")

@@ -84,6 +84,15 @@ def run_hashes(words: np.ndarray, starts: np.ndarray, width: int, base: int) ->
     return mix((total[starts + width] - total[starts]) * _power(pow(base, -1, 1 << 64), len(words))[starts])
 
 
+def sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
+    """The smallest or largest of every ``width`` neighbouring values."""
+    span = 1
+    while 2 * span <= width:
+        values = best(values[:-span], values[span:])
+        span *= 2
+    return best(values[: len(values) - width + span], values[width - span :])
+
+
 @cache
 def _factors(width: int) -> np.ndarray:
     """Unrelated odd factors, one per place in a shingle: sums of some must not equal sums of others."""
@@ -105,10 +114,10 @@ def shingle_set(words: np.ndarray, width: int = 5) -> np.ndarray:
 
 
 def texts(column) -> Iterator[np.ndarray]:
-    """The UTF-8 bytes of every value of an Arrow string column (null: no bytes), without copying."""
+    """The UTF-8 bytes of every value of an Arrow string or binary column (null: no bytes), without copying."""
     import pyarrow as pa
 
-    column = column.cast(pa.large_string()) if column.type != pa.large_string() else column
+    column = column.cast(pa.large_binary())
     _, offsets, data = column.buffers()
     ends = np.frombuffer(offsets, dtype=np.int64)[column.offset : column.offset + len(column) + 1]
     raw = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
