@@ -21,13 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from canopy.llm import shingles
+from canopy.llm import bitmaps, shingles
 from canopy.session import materialize
 
 LONGEST = 5
 WINDOW = [f"w{k + 1}" for k in range(LONGEST)]
-FILTER_BITS = 26  # the bitmap of common words and pairs has 2 ** 26 bits: 8 MB
-_CHUNK = 1 << 22  # bytes of text counted together
+_CHUNK = 1 << 20  # bytes of text counted together
 _PLACE = shingles.mix(np.arange(LONGEST, dtype=np.uint64)) | np.uint64(1)
 
 # A-Z become lower case; the marks that end a piece of text become line feeds.
@@ -104,29 +103,19 @@ def _key_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _common_bits(texts: DataFrame, min_count: int) -> np.ndarray:
     """Bitmap of the words and pairs of words that occur ``min_count`` times or more in a language."""
-    bit = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    common = (texts.mapInArrow(_key_counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-              .where(F.col("n") >= min_count).select(F.shiftright(bit, 3).cast("int").alias("byte"), bit.bitwiseAND(7).alias("bit")))
-    # At most one row for each byte of the bitmap reaches the driver.
-    rows = common.groupBy("byte").agg(F.bit_or(F.expr("shiftleft(1, cast(bit AS int))")).alias("bits")).toArrow()
-    bits = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    bits[rows["byte"].to_numpy()] = rows["bits"].to_numpy()
-    return bits
+    counts = texts.mapInArrow(_key_counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return bitmaps.bitmaps(counts.where(F.col("n") >= min_count).select("key", F.lit(True).alias("common")), ["common"])[0]
 
 
 def _counted_windows(texts: DataFrame, min_count: int) -> DataFrame:
     """(lang, w1 .. w5, n): windows of ``texts`` (lang, text), each counted within some megabytes of text."""
     bits = _common_bits(texts, min_count)
 
-    def common(keys: np.ndarray) -> np.ndarray:
-        bit = keys >> np.uint64(64 - FILTER_BITS)
-        return (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words, langs in _chunks(batch):
-                known = common(words.word_keys())
-                joined = words.goes_on & common(words.pair_keys()) & known & np.append(known[1:], False)[: len(known)]
+                known = bitmaps.contains(bits, words.word_keys())
+                joined = words.goes_on & bitmaps.contains(bits, words.pair_keys()) & known & np.append(known[1:], False)[: len(known)]
                 size, key, inside = np.zeros(len(known), np.int64), words.lang.copy(), known
                 for k in range(LONGEST):
                     size += inside

@@ -15,7 +15,7 @@ WINDOW = 3
 def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Line numbers (from 0) that repeat an earlier passage of lines: (id, text_hash, line).
 
-    Blank lines don't count, and outer white space is ignored.  Every run of
+    Blank lines don't count, and outer spaces are ignored.  Every run of
     three lines is hashed; of a run that occurs more than once, the occurrence
     with the smallest (id, text_hash, line) stays and the lines of all others are covered.
     A text with fewer than three lines is one run.  Every distinct line of the
@@ -33,8 +33,9 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     runs = materialize(runs.select(
         "id", "text_hash", F.xxhash64("w.run").alias("one"), F.xxhash64(F.lit(WINDOW), "w.run").alias("two"), "w.at"), "line-runs")
     place = F.struct("id", "text_hash", F.element_at("at", 1).alias("line"))
-    first = (runs.groupBy("one", "two").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("one", "two", "first"))
+    # Written before the join, so that Spark can split the places of a common run over several tasks.
+    first = materialize(runs.groupBy("one", "two").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+                        .where("n > 1").select("one", "two", "first"), "first-line-runs")
     later = runs.join(first, ["one", "two"]).where(place != F.col("first"))
     return later.select("id", "text_hash", F.explode("at").alias("line")).distinct()
 

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canopy.llm import shingles
+from canopy.llm import bitmaps, shingles
+from canopy.session import materialize
 
 RUN = 25
 REACH = 25
@@ -54,7 +55,8 @@ def _chunks(texts: Iterator[np.ndarray]) -> Iterator[list[np.ndarray]]:
         yield chunk
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _runs(batches: Iterator[pa.RecordBatch], shared: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """The runs of texts (id, text_hash, text): only their first hash, or all of those whose first hash is ``shared``."""
     newline = np.full(1, 10, np.uint8)
     for batch in batches:
         done = 0
@@ -67,27 +69,36 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 lines = np.searchsorted(start, np.flatnonzero(data == 10))
                 words = shingles.word_hashes(data)
                 found = run_starts(words, np.repeat(edge[1:], count), np.append(lines[lines < len(start)], 0))
-                text = np.repeat(np.arange(len(chunk)), count)[found]
-                one, two = (shingles.run_hashes(words, found, RUN, base) for base in _BASES)
-                row = pa.array(text + done)
-                place = (batch.column(1).take(row).to_numpy().astype(np.int64) << 32) | (found - edge[text])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(row), pa.array(place), pa.array(one.view(np.int64)),
-                     pa.array((two >> np.uint64(48)).astype(np.uint16).view(np.int16))], names=["id", "place", "one", "two"])
+                one = shingles.run_hashes(words, found, RUN, _BASES[0])
+                if shared is None:
+                    yield pa.RecordBatch.from_arrays([pa.array(one.view(np.int64))], names=["key"])
+                else:
+                    met = bitmaps.contains(shared, one)
+                    found, one = found[met], one[met]
+                    text = np.repeat(np.arange(len(chunk)), count)[found]
+                    two = shingles.run_hashes(words, found, RUN, _BASES[1])
+                    row = pa.array(text + done)
+                    place = (batch.column(1).take(row).to_numpy().astype(np.int64) << 32) | (found - edge[text])
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(row), pa.array(place), pa.array(one.view(np.int64)),
+                         pa.array((two >> np.uint64(48)).astype(np.uint16).view(np.int16))], names=["id", "place", "one", "two"])
             done += len(chunk)
 
 
 def repeated_runs(texts: DataFrame) -> DataFrame:
     """Runs of ``texts`` (id, text_hash, text) that an earlier place has: (id, text_hash, at), ``at`` counting words from 0.
 
-    The place with the smallest (id, text_hash, at) is the earliest.  ``text_hash``
-    is an int; it travels in one long with ``at``, as there are many runs.
+    The place with the smallest (id, text_hash, at) is the earliest.  Runs are
+    counted by hash first, so that only those that may repeat are stored and compared.
     """
     kind = texts.schema["id"].dataType.simpleString()
-    runs = texts.mapInArrow(_runs, f"id {kind}, place long, one long, two short")
+    counts = texts.mapInArrow(_runs, "key long").groupBy("key").count().where("count > 1")
+    shared, = bitmaps.bitmaps(counts.select("key", F.lit(True).alias("shared")), ["shared"])
+    runs = materialize(texts.mapInArrow(lambda batches: _runs(batches, shared), f"id {kind}, place long, one long, two short"), "word-runs")
     place = F.struct("id", "place")
-    first = (runs.groupBy("one", "two").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("one", "two", "first"))
+    # Written before the join, so that Spark can split the places of a common run over several tasks.
+    first = materialize(runs.groupBy("one", "two").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+                        .where("n > 1").select("one", "two", "first"), "first-word-runs")
     return runs.join(first, ["one", "two"]).where(place != F.col("first")).select(
         "id", F.shiftright("place", 32).cast("int").alias("text_hash"), F.expr("cast(place & 4294967295L as int)").alias("at"))
 

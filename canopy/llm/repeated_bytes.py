@@ -20,18 +20,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canopy.llm import shingles
+from canopy.llm import bitmaps, shingles
 from canopy.session import materialize
 
 LENGTH = 100
 PIECE = 32
 _CHOICE = LENGTH - PIECE + 1  # pieces in a string
-FILTER_BITS = 27  # the bitmap of pieces that occur more than once has 2 ** 27 bits: 16 MB
 CROWDED = 10_000  # different stretches in a group, above which it is divided by another piece
 _ROUNDS = 6
 _LONGEST_STRETCH = 4096  # strings
 _CHUNK = 1 << 20  # bytes looked at together
-_BASE = 0xC2B2AE3D27D4EB4F
+_SORTED = 1 << 18  # bytes sorted together, but for a larger group; more don't fit a processor's cache
+_BASE, _OTHER_BASE = 0xC2B2AE3D27D4EB4F, 0x9FB21C651E98DF25
 
 
 def _pieces(data: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -41,6 +41,11 @@ def _pieces(data: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
     return pieces, shingles.sliding(pieces, _CHOICE, np.minimum)
 
 
+def _codes(data: np.ndarray, at: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """A hash of the whole text of every stretch."""
+    return shingles.run_hashes(data.astype(np.uint64) + np.uint64(1), at, count + LENGTH - 1, _OTHER_BASE)
+
+
 def _picked_twice(pieces: np.ndarray, picked: np.ndarray) -> np.ndarray:
     """Picked pieces that occur again within reach, so that a string may repeat inside its own stretch."""
     at = np.flatnonzero(shingles.sliding(np.pad(picked, _CHOICE - 1), _CHOICE, np.maximum) == pieces)
@@ -83,24 +88,21 @@ def _parts(texts: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray
         yield np.concatenate(held), np.cumsum([len(x) for x in held]), np.array(rows), np.array(starts)
 
 
-def _piece_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _piece_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for data, ends, _, _ in _parts(shingles.texts(batch.column(0))):
             pieces, picked = _pieces(data, 0)
-            keys, count = np.unique(np.append(stretches(picked, ends)[2], _picked_twice(pieces, picked)), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(count)], names=["key", "n"])
+            at, count, key = stretches(picked, ends)
+            again = _picked_twice(pieces, picked)
+            keys, codes = np.append(key, again), np.append(_codes(data, at, count), ~again)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(codes.view(np.int64))], names=["key", "code"])
 
 
-def _repeated_pieces(texts: DataFrame) -> np.ndarray:
-    """Bitmap of the hashes of pieces that more than one stretch picks."""
-    bit = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    counts = texts.select("text").mapInArrow(_piece_counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    repeated = counts.where("n > 1").select(F.shiftright(bit, 6).alias("word"), bit.bitwiseAND(63).cast("int").alias("bit"))
-    # At most one row for each 64 bits of the bitmap reaches the driver.
-    rows = repeated.groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow()
-    bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    bits[rows["word"].to_numpy()] = rows["bits"].to_numpy()
-    return bits.view(np.uint64)
+def _shared_pieces(texts: DataFrame) -> list[np.ndarray]:
+    """Bitmaps of the hashes of pieces that more than one stretch picks, and of those picked by stretches that differ."""
+    met = (texts.select("text").mapInArrow(_piece_codes, "key long, code long").groupBy("key")
+           .agg(F.count("*").alias("n"), F.min("code").alias("least"), F.max("code").alias("most")).where("n > 1"))
+    return bitmaps.bitmaps(met.select("key", F.lit(True).alias("shared"), (F.col("least") != F.col("most")).alias("differ")), ["shared", "differ"])
 
 
 def _slices_of(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -110,48 +112,56 @@ def _slices_of(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Ar
     return pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[index])]).cast(pa.binary())
 
 
-def _stretch_rows(texts: DataFrame, seed: int, bits: np.ndarray | None) -> DataFrame:
-    """(key, id, place, text) for the stretches of ``texts`` (key, id, place, text) whose piece ``bits`` has.
+def _stretch_rows(texts: DataFrame, seed: int, shared: list[np.ndarray] | None) -> DataFrame:
+    """(key, code, id, place, size, text) for the stretches of ``texts`` (key, id, place, text) whose piece others ``shared``.
 
-    A place has a text's hash in its upper 32 bits and a byte number in the lower ones.
+    A place has a text's hash in its upper 32 bits and a byte number in the lower
+    ones.  ``code`` is a hash of the stretch; its text only comes along where
+    stretches with the same piece differ.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             key, place = (batch.column(k).to_numpy() for k in (0, 2))
-            for data, ends, row, offset in _parts(shingles.texts(batch.column(3).cast(pa.large_binary()))):
+            for data, ends, row, offset in _parts(shingles.texts(batch.column(3))):
                 at, count, piece = stretches(_pieces(data, seed)[1], ends)
-                if bits is not None:
-                    bit = piece >> np.uint64(64 - FILTER_BITS)
-                    met = (bits[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+                differ = np.ones(len(at), bool)
+                if shared is not None:
+                    met = bitmaps.contains(shared[0], piece)
                     at, count, piece = at[met], count[met], piece[met]
+                    differ = bitmaps.contains(shared[1], piece)
                 part = np.searchsorted(ends, at, "right")
-                source = row[part]
-                begin = np.append(0, ends)[part]
+                source, begin, size = row[part], np.append(0, ends)[part], count + LENGTH - 1
                 new = shingles.mix(piece ^ key[source].view(np.uint64)).view(np.int64)
+                text = _slices_of(data, at[differ], size[differ]).take(pa.array(np.cumsum(differ) - 1, mask=~differ))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(new), batch.column(1).take(pa.array(source)), pa.array(place[source] + offset[part] + at - begin),
-                     _slices_of(data, at, count + LENGTH - 1)], names=["key", "id", "place", "text"])
+                    [pa.array(new), pa.array(_codes(data, at, count).view(np.int64)), batch.column(1).take(pa.array(source)),
+                     pa.array(place[source] + offset[part] + at - begin), pa.array(size), text],
+                    names=["key", "code", "id", "place", "size", "text"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.select("key", "id", "place", "text").mapInArrow(rows, f"key long, id {kind}, place long, text binary")
+    return texts.select("key", "id", "place", "text").mapInArrow(rows, f"key long, code long, id {kind}, place long, size long, text binary")
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
     """Where the suffixes of ``text`` start, sorted by their first 112 symbols (0 to 256) at least."""
-    rank = np.zeros(len(text), np.int64)
-    padded = np.append(text, np.zeros(7, text.dtype)).astype(np.int64)
-    for k in range(7):
+    rank, span = np.zeros(len(text), np.int64), 7
+    padded = np.append(text, np.zeros(span, text.dtype)).astype(np.int64)
+    for k in range(span):
         rank = (rank << 9) | padded[k : k + len(text)]
-    span = 7
+    order = np.argsort(rank).astype(np.int32)
+    slots, keys, rank = np.arange(len(text), dtype=np.int32), rank[order], np.zeros(len(text) + 112, np.int64)
     while True:
-        order = np.argsort(rank)
-        if span >= 112:
+        # Suffixes that are still equal share a rank, the first slot of theirs; only they are sorted again.
+        head = np.append(True, keys[1:] != keys[:-1])
+        first = slots[np.flatnonzero(head)][np.cumsum(head) - 1]
+        rank[order[slots]] = first + 1
+        alone = head & np.append(head[1:], True)
+        slots, first = slots[~alone], first[~alone]
+        if span >= 112 or not len(slots):
             return order
-        ranked = rank[order]
-        dense = np.empty_like(rank)
-        dense[order] = np.cumsum(np.append(True, ranked[1:] != ranked[:-1]))
-        rank = dense << 32
-        rank[:-span] |= dense[span:]
+        keys = (first.astype(np.int64) << 32) | rank[order[slots] + span]
+        sort = np.argsort(keys)
+        order[slots], keys = order[slots[sort]], keys[sort]
         span *= 2
 
 
@@ -164,29 +174,31 @@ def common_prefix_ends(text: np.ndarray, order: np.ndarray, length: int) -> np.n
     the next level, one symbol longer.  Symbol 0 ends a text and is never extended.
     """
     before = text[order - 1]  # the Burrows-Wheeler transform
-    back = np.empty(len(order), np.int64)
-    back[np.argsort(before, kind="stable")] = np.arange(len(order))
+    back = np.empty(len(order), np.int32)
+    back[np.argsort(before, kind="stable")] = np.arange(len(order), dtype=np.int32)
+    back[before == 0] = -1
     first = text[order]
+    new_symbol = np.append(True, first[1:] != first[:-1])
     divided = np.zeros(len(order) + 1, bool)
     divided[[0, -1]] = True
-    owner = np.full(len(order) + 2, -1, np.int64)  # of the extended suffixes: the interval they come from, shifted by one
-    low, high, seen = np.zeros(1, np.int64), np.full(1, len(order)), 0
-    new_symbol = np.append(np.append(True, first[1:] != first[:-1]), True)
+    owner = np.empty(len(order), np.int32)  # of the extended suffixes: the interval they come from
+    low, high = np.zeros(1, np.int32), np.full(1, len(order), np.int32)
     for _ in range(length):
         sizes = high - low
-        members = np.arange(sizes.sum()) + np.repeat(low - np.cumsum(sizes) + sizes, sizes)
-        source = np.repeat(np.arange(seen, seen + len(low)), sizes)
-        known = before[members] != 0
-        image = back[members[known]]
-        owner[image + 1] = source[known]
-        seen += len(low)
-        starts = np.sort(image[(owner[image] != owner[image + 1]) | new_symbol[image]])
-        ends = np.sort(image[(owner[image + 2] != owner[image + 1]) | new_symbol[image + 1]]) + 1
+        source = np.repeat(np.arange(len(low), dtype=np.int32), sizes)
+        image = back[np.arange(len(source), dtype=np.int32) + (low - np.cumsum(sizes, dtype=np.int32) + sizes)[source]]
+        known = image >= 0
+        image, source = image[known], source[known]
+        if not len(image):
+            break
+        owner[image] = source
+        image.sort()
+        source = owner[image]
+        head = np.flatnonzero(np.append(True, (np.diff(image) != 1) | (source[1:] != source[:-1]) | new_symbol[image[1:]]))
+        ends = image[np.append(head[1:], len(image)) - 1] + 1
         fresh = ~divided[ends]
         divided[ends] = True
-        low, high = starts[fresh], ends[fresh]
-        if not len(low):
-            break
+        low, high = image[head][fresh], ends[fresh]
     return divided[:-1]
 
 
@@ -238,7 +250,7 @@ def _repeats_in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     for batch in batches:
         key = batch.column(0).to_numpy()
         changes = np.flatnonzero(np.append(held[-1].column(0)[-1].as_py() if held else key[:1], key[:-1]) != key)
-        if size + batch.nbytes >= 4 * _CHUNK and len(changes):
+        if size + batch.nbytes >= _SORTED and len(changes):
             cut = int(changes[-1])
             yield found(pa.Table.from_batches([*held, batch.slice(0, cut)]))
             held, size, batch = [], 0, batch.slice(cut)
@@ -250,27 +262,27 @@ def _repeats_in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _first_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each different stretch of ``rows`` at its first place (key, id, place, text), and where its later copies lie (id, place, size)."""
-    rows = materialize(rows.withColumn("code", F.xxhash64("text")), "stretches")
+    """Each different stretch of ``rows`` at its first place (key, id, place, text) if others differ, and where its later copies lie (id, place, size)."""
+    rows = materialize(rows, "stretches")
     first = materialize(rows.groupBy("key", "code").agg(F.min(F.struct("id", "place", "text")).alias("first"), F.count("*").alias("n")),
                         "first-stretches")
     copied = first.where("n > 1").select("key", "code", F.struct("first.id", "first.place").alias("first"))
-    later = (rows.select("key", "code", "id", "place", F.octet_length("text").cast("long").alias("size")).join(copied, ["key", "code"])
+    later = (rows.select("key", "code", "id", "place", "size").join(copied, ["key", "code"])
              .where(~F.struct("id", "place").eqNullSafe(F.col("first"))))
-    return first.select("key", "first.*"), later.select("id", "place", "size")
+    return first.select("key", "first.*").where("text IS NOT NULL"), later.select("id", "place", "size")
 
 
 def repeated_bytes(texts: DataFrame) -> DataFrame:
     """Where ``texts`` (id, text_hash, text) repeat ``LENGTH`` bytes or more of an earlier place: (id, place, size).
 
-    Places are compared by id, text hash and byte.  Equal stretches are sorted
-    once.  Groups too large for a task are divided by further pieces that their
+    Places are compared by id, text hash and byte.  Equal stretches count
+    as one, and what only such copies share needs no sorting.  Groups too large for a task are divided by further pieces that their
     strings pick; equal strings stay together whatever is picked.
     """
     kind = texts.schema["id"].dataType.simpleString()
     texts = texts.select(F.lit(0).cast("long").alias("key"), "id", F.shiftleft(F.col("text_hash").cast("long"), 32).alias("place"),
                          F.col("text").cast("binary").alias("text"))
-    rows, settled, found = _stretch_rows(texts, 0, _repeated_pieces(texts)), [], []
+    rows, settled, found = _stretch_rows(texts, 0, _shared_pieces(texts)), [], []
     for seed in range(1, _ROUNDS + 1):
         first, later = _first_copies(rows)
         found.append(later)
@@ -289,19 +301,28 @@ def repeated_bytes(texts: DataFrame) -> DataFrame:
     return result
 
 
-def _cut(texts: pa.Array, starts: pa.Array, sizes: pa.Array) -> pa.Array:
+_RANGES = "array<struct<start:long,end:long>>"
+
+
+def _merged(starts: pa.Array, sizes: pa.Array) -> pa.Array:
+    """Lists of ranges without overlaps, in order."""
+    found = []
+    for start, size in zip(starts, sizes, strict=True):
+        start, size = start.values.to_numpy(), size.values.to_numpy()
+        order = np.argsort(start)
+        start, end = start[order], np.maximum.accumulate((start + size)[order])
+        head = np.flatnonzero(np.append(True, start[1:] > end[:-1]))
+        found.append([{"start": a, "end": b} for a, b in zip(start[head], end[np.append(head[1:], len(end)) - 1], strict=True)])
+    return pa.array(found, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
+
+
+def _cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
+    """The texts without these ranges of bytes; null where there are none."""
     rows = []
-    for text, at, size in zip(shingles.texts(texts), starts, sizes, strict=True):
-        if not at.is_valid:
-            rows.append(None)
-            continue
-        at = at.values.to_numpy()
-        depth = np.zeros(len(text) + 1, np.int32)
-        np.add.at(depth, at, 1)
-        np.add.at(depth, at + size.values.to_numpy(), -1)
-        gone = np.cumsum(depth[:-1]) > 0
-        rows.append({"kept": text[~gone].tobytes(), "removed": [{"start": a, "end": b} for a, b in zip(*_runs(gone), strict=True)]})
-    return pa.array(rows, pa.struct([("kept", pa.binary()), ("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))]))
+    for text, gone in zip(shingles.texts(texts), ranges.to_pylist(), strict=True):
+        edges = [0, *(x for r in gone or () for x in (r["start"], r["end"])), len(text)]
+        rows.append(None if gone is None else b"".join(text[a:b].tobytes() for a, b in zip(edges[0::2], edges[1::2], strict=True)))
+    return pa.array(rows, pa.binary())
 
 
 def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -316,13 +337,11 @@ def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colum
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.hash(text_column).alias("text_hash"))
     found = repeated_bytes(rows.where("text IS NOT NULL"))
-    places = materialize(found.groupBy("id", F.shiftright("place", 32).cast("int").alias("hash")).agg(
-        F.collect_list(F.struct(F.expr("place & 4294967295L").alias("at"), "size")).alias("at")), "repeated-bytes")
-    places = places.select(F.col("id").alias("_id"), "hash", F.col("at.at").alias("at"), F.col("at.size").alias("sizes"))
-    cut = F.arrow_udf(_cut, "struct<kept:binary,removed:array<struct<start:long,end:long>>>")
-    changed = F.col("at").isNotNull()
+    places = found.groupBy("id", F.shiftright("place", 32).cast("int").alias("hash")).agg(
+        F.collect_list(F.struct(F.expr("place & 4294967295L").alias("at"), "size")).alias("at"))
+    places = materialize(places.select(F.col("id").alias("_id"), "hash", F.arrow_udf(_merged, _RANGES)("at.at", "at.size").alias("removed")),
+                         "repeated-bytes")
+    kept = F.arrow_udf(_cut, "binary")(F.when(F.col("removed").isNotNull(), F.col("text")), "removed")
     return (rows.join(places, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("hash")), "left")
-            .withColumn("cut", cut(F.when(changed, F.col("text")), "at", "sizes"))
-            .select(F.col("id").alias(id_column), F.col("text").alias(text_column),
-                    F.coalesce("cut.kept", F.col("text").cast("binary")).alias("kept"),
-                    F.coalesce("cut.removed", F.array().cast("array<struct<start:long,end:long>>")).alias("removed")))
+            .select(F.col("id").alias(id_column), F.col("text").alias(text_column), F.coalesce(kept, F.col("text").cast("binary")).alias("kept"),
+                    F.coalesce("removed", F.array().cast(_RANGES)).alias("removed")))
