@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canopy.functions import is_folder
+from canopy.functions import email_domain, first_owner_email, is_folder
 from canopy.operators.normalize import flatten_grants, ord_struct
 from canopy.operators.numbering import dense_sequence
 from canopy.schemas import PAGE_KEY
-from canopy.sources.listing import parse_pages, spread_pages, valid_item_count
+from canopy.session import materialize
+from canopy.sources.listing import item_reason_sql, parse_pages, spread_pages, valid_item_count
 
 LISTING_KEY = ["run_seq", "user_seq"]
 
@@ -160,3 +161,59 @@ def listing_user_summary(items: DataFrame) -> DataFrame:
         F.max(is_folder("mime_type")).alias("folders"))
     return seen.groupBy("user_email").agg(
         F.count("*").alias("files_seen"), *(F.count_if(c).alias(c) for c in ("owned", "shared_with_me", "folders")))
+
+
+def listing_stops(pages: DataFrame) -> DataFrame:
+    """How far each listing (run, user) can be ingested before its first bad page, and why it stops there.
+
+    A page is bad if no stored row of it has a usable body, if any of its items
+    can't be decoded, or if its next token isn't a string.  ``pages`` and
+    ``items`` count what comes before.  ``restart_token`` fetched the page where
+    the listing stopped; it is NULL, as are ``stop_page`` and ``reason``, if all pages are good.
+    """
+    rows = parse_pages(spread_pages(pages)).select(
+        *PAGE_KEY, "page_token", "fetched_at", "usable", "page_reason", F.size("files").alias("items"),
+        F.expr(f"try_element_at(filter(transform(files, item -> {item_reason_sql()}), r -> r IS NOT NULL), 1)").alias("item_reason"),
+        (F.col("has_next") & F.col("next_page_token").isNull()).alias("bad_token"))
+    when_usable = F.when(F.col("usable"), F.col("fetched_at"))
+    judged = rows.groupBy(*PAGE_KEY).agg(
+        F.min_by(F.struct("page_token", "page_reason"), "fetched_at").alias("earliest"),
+        F.min_by(F.struct("items", "item_reason", "bad_token"), when_usable).alias("used"), F.max("usable").alias("usable"))
+    reason = (F.when(~F.col("usable"), F.col("earliest.page_reason")).when(F.col("used.item_reason").isNotNull(), F.col("used.item_reason"))
+              .when(F.col("used.bad_token"), F.lit("bad_token")))
+    judged = materialize(judged.select(*PAGE_KEY, reason.alias("reason"), F.col("used.items").alias("items"),
+                                       F.col("earliest.page_token").alias("restart_token")), "judged-pages")
+    bad = F.when(F.col("reason").isNotNull(), F.col("page_seq"))
+    stops = judged.groupBy(*LISTING_KEY).agg(F.min(bad).alias("stop_page"), F.min_by(F.struct("restart_token", "reason"), bad).alias("stop"))
+    before = F.col("stop_page").isNull() | (F.col("page_seq") < F.col("stop_page"))
+    return (judged.select(*PAGE_KEY, "items").join(stops, LISTING_KEY).groupBy(*LISTING_KEY, "stop_page", "stop").agg(
+        F.count_if(before).alias("pages"), F.coalesce(F.sum(F.when(before, F.col("items"))), F.lit(0)).cast("long").alias("items"))
+        .select(*LISTING_KEY, "pages", "items", "stop_page", "stop.restart_token", "stop.reason"))
+
+
+def account_coverage(pages: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Accounts that a crawl met as listing user, owner or grantee, and what it saw of their files only through others.
+
+    ``decoded`` is ``decode_pages`` of ``pages`` with ``mark_pages``.  Each item
+    gives one row per address it names; they are merged per address and item
+    before anything is counted, so a file that everyone lists costs little.
+    """
+    lister, owner = F.lower("user_email"), F.lower(first_owner_email("owners"))
+    granted = F.expr("""transform(filter(coalesce(permissions, array()), g -> g.perm_type = 'user' AND g.email_address IS NOT NULL),
+        g -> named_struct('address', lower(g.email_address), 'owns', false, 'has_grant', true, 'lists', false))""")
+
+    def role(address, name: str):
+        return F.struct(address.alias("address"), *(F.lit(name == x).alias(x) for x in ("owns", "has_grant", "lists")))
+
+    met = (decoded.where("item_pos >= 0 AND reason IS NULL")
+           .select("id", F.explode(F.concat(F.array(role(owner, "owns"), role(lister, "lists")), granted)).alias("role"))
+           .select("id", "role.*").where("address IS NOT NULL")
+           .groupBy("address", "id").agg(*(F.max(c).alias(c) for c in ("owns", "has_grant", "lists"))))
+    counts = met.groupBy("address").agg(
+        F.count_if("owns").alias("owned"), F.count_if(F.col("owns") & ~F.col("lists")).alias("missed"), F.count_if("has_grant").alias("granted"))
+    used = decoded.where("item_pos = -1").select(lister.alias("address"), F.lit(True).alias("listed"))
+    accounts = pages.select(lister.alias("address"), F.lit(False).alias("listed")).unionByName(used).groupBy("address").agg(F.max("listed").alias("listed"))
+    return (counts.join(accounts, "address", "full")
+            .select("address", F.when(F.col("address").contains("@"), email_domain("address")).alias("domain"),
+                    F.coalesce("listed", F.lit(False)).alias("listed"),
+                    *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("owned", "missed", "granted"))))

@@ -39,6 +39,13 @@ def first_wins(df: DataFrame, keys: list[str], order: Column, columns: list[str]
     )
 
 
+def last_wins(df: DataFrame, keys: list[str], order: Column, columns: list[str]) -> DataFrame:
+    """One row per key: the values of the row with the largest ``order``, NULLs included."""
+    values = [c for c in columns if c not in keys]
+    return (df.groupBy(*keys).agg(F.max_by(F.struct(*values), order).alias("_w"))
+            .select(*keys, *[F.col(f"_w.{c}").alias(c) for c in values]))
+
+
 def extract_files(items: DataFrame, extra: list[str] | None = None, columns: list[str] = FILES_COLUMNS) -> DataFrame:
     """The files table: one row per id, from its lowest-ord copy.
 
@@ -94,5 +101,11 @@ def insert_if_absent(existing: DataFrame, incoming: DataFrame, keys: list[str])
     return incoming.join(existing.select(*keys), keys, "left_anti")
 
 
+def replace_stored(existing: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``incoming``, and those of ``existing`` whose key it lacks, once per key."""
+    kept = existing.dropDuplicates(keys).join(incoming.select(*keys), keys, "left_anti")
+    return kept.unionByName(incoming, allowMissingColumns=True)
+
+
 def with_owner_email(files: DataFrame) -> DataFrame:
     return files.withColumn("owner_email", first_owner_email("owners"))

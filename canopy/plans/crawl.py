@@ -32,7 +32,8 @@ def listed_items(spark: SparkSession, base: str) -> DataFrame:
 
 def listed_items_selected_fields(spark: SparkSession, base: str,
                                  fields: list[str] | None = None) -> DataFrame:
-    items = L.with_item_counts(L.select_fields(_items(spark, base), fields or DEFAULT_FIELDS))
+    """Items with only the named fields, as if the source had been asked for no others."""
+    items = L.with_item_counts(L.decode_items(Catalog(spark, base).listing_pages, fields=fields or DEFAULT_FIELDS))
     return items.select(*PAGE_KEY, "item_pos", "id", "name", "mime_type",
                         F.coalesce("parents", F.array().cast("array<string>")).alias("parent_ids"),
                         "n_permissions")
@@ -127,6 +128,13 @@ def multi_listed_files(spark: SparkSession, base: str) -> DataFrame:
     return C.multi_listed_files(_items(spark, base))
 
 
+def crawl_account_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Which accounts the crawl has met but not listed, and how many of their files it saw only through others."""
+    pages = Catalog(spark, base).listing_pages
+    decoded = L.decode_pages(pages, grant_columns=["perm_type", "email_address"], mark_pages=True)
+    return C.account_coverage(pages, materialize(decoded.select("user_email", "item_pos", "reason", "id", "owners", "permissions"), "account-items"))
+
+
 def owner_counts_from_pages(spark: SparkSession, base: str) -> DataFrame:
     return owner_counts(N.extract_permissions(_items(spark, base, ["id", "role", "email_address"])))
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canopy.operators import normalize as N
+from canopy.operators.crawl import LISTING_KEY, listing_stops
 from canopy.operators.numbering import dense_sequence
 from canopy.schemas import (
     FILES_COLUMNS,
@@ -50,6 +51,14 @@ def _append_new(store: CatalogStore, name: str, incoming: DataFrame, keys: list[
     store.append(name, new.select(*columns))
 
 
+def new_file_numbers(items: DataFrame, store: CatalogStore) -> DataFrame:
+    """(id, db_id) for every listed file that the store lacks: unused numbers that rise in ingest order."""
+    keys = N.first_wins(items, ["id"], N.ord_struct(), ["id", *ORD_COLS])
+    stored = store.read("files")
+    new = keys if stored is None else N.insert_if_absent(stored, keys, ["id"])
+    return dense_sequence(new, ORD_COLS, name="db_id", start=store.max_db_id() + 1).select("id", "db_id")
+
+
 class BadListing(ValueError):
     """Raised by a strict ingest that meets a page or item it can't decode."""
 
@@ -70,22 +79,87 @@ def ingest_pages(pages: DataFrame, store: CatalogStore, arrival_order: bool = Fa
         raise BadListing("; ".join(
             f"{r.reason} in run {r.run_seq}, user {r.user_seq}, page {r.page_seq}, item {r.item_pos}" for r in first))
 
-    files = N.extract_files(items, extra=ORD_COLS)
-    stored_files = store.read("files")
-    new_files = files if stored_files is None else N.insert_if_absent(stored_files, files, ["id"])
-    numbered = dense_sequence(new_files, ORD_COLS, name="db_id", start=store.max_db_id() + 1)
-    new_files = numbered.select(*FILES_COLUMNS, "db_id")
+    new_files = N.extract_files(items).join(new_file_numbers(items, store), "id").select(*FILES_COLUMNS, "db_id")
     store.append("files", new_files)
 
     _append_new(store, "user_files", N.extract_user_files(items), USER_FILES_KEY, USER_FILES_COLUMNS)
     _append_new(store, "permissions", N.extract_permissions(items), PERMISSIONS_KEY, PERMISSIONS_COLUMNS)
     _append_new(store, "parents", N.extract_parents(items), PARENTS_KEY, PARENTS_COLUMNS)
 
+    store.append("quarantine", _new_in_quarantine(bad, store))
+    return IngestResult(new_files)
+
+
+def _new_in_quarantine(bad: DataFrame, store: CatalogStore) -> DataFrame:
     bad = bad.withColumn("_pos_key", F.coalesce("item_pos", F.lit(-1)))
     q_keys = PAGE_KEY + ["fetched_at", "_pos_key"]
-    stored_q = store.read("quarantine")
-    if stored_q is not None:
-        bad = bad.join(stored_q.withColumn("_pos_key", F.coalesce("item_pos", F.lit(-1))).select(*q_keys),
-                       q_keys, "left_anti")
-    store.append("quarantine", bad.select(*QUARANTINE_COLUMNS))
-    return IngestResult(new_files)
+    stored = store.read("quarantine")
+    if stored is not None:
+        bad = bad.join(stored.withColumn("_pos_key", F.coalesce("item_pos", F.lit(-1))).select(*q_keys), q_keys, "left_anti")
+    return bad.select(*QUARANTINE_COLUMNS)
+
+
+def refresh_from_pages(pages: DataFrame, store: CatalogStore) -> DataFrame:
+    """Replace the store's rows by the latest listing of each file, grant and view that ``pages`` hold.
+
+    What the pages don't list stays as it is, and nothing is deleted.  Stored
+    files keep their ``db_id``.  All tables change in one step, so a crash
+    leaves the old catalog; refreshing again from the same pages changes nothing.
+    Returns (id, change): 'added', 'refreshed' or 'kept'.
+    """
+    decoded = materialize(L.decode_pages(pages), "refresh-items")
+    items = decoded.filter(F.col("reason").isNull())
+    latest = {
+        "user_files": (N.last_wins(items, USER_FILES_KEY, N.ord_struct(), USER_FILES_COLUMNS), USER_FILES_KEY, USER_FILES_COLUMNS),
+        "permissions": (N.last_wins(N.flatten_grants(items), PERMISSIONS_KEY, N.ord_struct(["gpos"]), PERMISSIONS_COLUMNS),
+                        PERMISSIONS_KEY, PERMISSIONS_COLUMNS),
+        "parents": (N.extract_parents(items), PARENTS_KEY, PARENTS_COLUMNS),
+    }
+    tables = {}
+    for name, (rows, keys, columns) in latest.items():
+        stored = store.read(name)
+        tables[name] = (rows if stored is None else N.replace_stored(stored, rows, keys)).select(*columns)
+
+    listed = N.last_wins(items, ["id"], N.ord_struct(), FILES_COLUMNS)
+    numbers = new_file_numbers(items, store).withColumn("change", F.lit("added"))
+    stored = store.read("files")
+    if stored is not None:
+        stored = stored.dropDuplicates(["id"])
+        numbers = numbers.unionByName(stored.select("id", "db_id", F.lit("refreshed").alias("change")))
+    listed = listed.join(numbers, "id")
+    files = listed if stored is None else N.replace_stored(stored, listed, ["id"])
+    files = materialize(files.select(*FILES_COLUMNS, "db_id", F.coalesce("change", F.lit("kept")).alias("change")), "refreshed-files")
+    tables["files"] = files.drop("change")
+
+    bad, stored = _new_in_quarantine(L.bad_rows(decoded), store), store.read("quarantine")
+    tables["quarantine"] = bad if stored is None else stored.select(*QUARANTINE_COLUMNS).unionByName(bad)
+    store.replace(tables)
+    return files.select("id", "change")
+
+
+@dataclass
+class ListingStop:
+    """Where a listing stopped and why, as text for an error."""
+
+    run_seq: int
+    user_seq: int
+    stop_page: int
+    reason: str
+
+    def __str__(self) -> str:
+        return f"{self.reason} in run {self.run_seq}, user {self.user_seq}, page {self.stop_page}"
+
+
+def ingest_until_bad(pages: DataFrame, store: CatalogStore, fail: bool = False) -> DataFrame:
+    """Append what each listing holds before its first bad page; other listings go on.
+
+    Returns one row per listing (see ``listing_stops``).  With ``fail``, any bad
+    page raises ``BadListing`` with the first reasons, before anything is written.
+    """
+    stops = materialize(listing_stops(pages), "listing-stops")
+    if fail and (first := stops.where("stop_page IS NOT NULL").orderBy(*LISTING_KEY).take(5)):
+        raise BadListing("; ".join(str(ListingStop(r.run_seq, r.user_seq, r.stop_page, r.reason)) for r in first))
+    accepted = (pages.join(stops.select(*LISTING_KEY, "stop_page"), LISTING_KEY)
+                .where(F.col("stop_page").isNull() | (F.col("page_seq") < F.col("stop_page"))).select(*pages.columns))
+    ingest_pages(accepted, store)
+    return stops

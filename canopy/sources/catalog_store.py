@@ -8,6 +8,10 @@ Derived tables (``paths``, ``labels``) are rebuilt and overwritten whole.
 A store can sit on top of a read-only base folder (for example an earlier
 crawl's export): reads see the base rows plus everything appended here,
 and writes go only to the store's own folder.
+
+``replace`` swaps all base tables at once: they are written to a new
+generation folder, which counts only once its marker file is there.  Until then
+readers see the generation before, whatever part of the new one is written.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from canopy.schemas import STORED_NAMES
 
 BASE_TABLES = ("files", "user_files", "permissions", "parents", "quarantine")
 DERIVED_TABLES = ("paths", "labels")
+COMMITTED = "_COMMITTED"
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -41,7 +46,26 @@ class CatalogStore:
         self.base_names = dict(STORED_NAMES if base_names is None else base_names)
 
     def path(self, name: str) -> str:
-        return os.path.join(self.root, name)
+        return os.path.join(self._generation() or self.root, name)
+
+    def _generation(self) -> str | None:
+        """The folder of the newest complete generation; None while the tables were never replaced."""
+        hpath, fs = self._fs(os.path.join(self.root, "generations"))
+        if not fs.exists(hpath):
+            return None
+        done = sorted(str(st.getPath()) for st in fs.listStatus(hpath) if self._exists(f"{st.getPath()}/{COMMITTED}"))
+        return done[-1] if done else None
+
+    def replace(self, tables: dict[str, DataFrame]) -> None:
+        """Replace all base tables by these, in one step for every reader; derived tables must be built anew."""
+        missing = set(BASE_TABLES) - set(tables)
+        if missing:
+            raise ValueError(f"a generation needs every base table; missing: {sorted(missing)}")
+        folder = os.path.join(self.root, "generations", f"g{time.time_ns():020d}")
+        for name, rows in tables.items():
+            rows.write.mode("errorifexists").parquet(os.path.join(folder, name))
+        marker, fs = self._fs(os.path.join(folder, COMMITTED))
+        fs.create(marker, False).close()
 
     def _exists(self, path: str) -> bool:
         jvm = self.spark._jvm
@@ -53,7 +77,7 @@ class CatalogStore:
         return self._exists(self.path(name)) or self._base_path(name) is not None
 
     def _base_path(self, name: str) -> str | None:
-        if self.base is None or name not in self.base_names:
+        if self.base is None or name not in self.base_names or self._generation():
             return None
         p = os.path.join(self.base, f"{self.base_names[name]}.parquet")
         return p if self._exists(p) else None

@@ -104,14 +104,18 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def item_reason_sql() -> str:
+def item_reason_sql(fields: list[str] | None = None) -> str:
     """SQL for the reason an item (VARIANT ``item``) cannot be decoded, or NULL.
 
     Written over the name ``item`` so it can also run inside a lambda over a
-    page's ``files`` array.
+    page's ``files`` array.  With ``fields``, other keys count as absent and
+    are not checked.
     """
+    def asked(key: str) -> bool:
+        return fields is None or key in fields
+
     booleans_ok = " AND ".join(
-        f"coalesce({_type('item', k)} IN ('BOOLEAN', 'VOID'), true)" for k in TYPED_BOOLEAN_KEYS)
+        ["true"] + [f"coalesce({_type('item', k)} IN ('BOOLEAN', 'VOID'), true)" for k in TYPED_BOOLEAN_KEYS if asked(k)])
     perms = _get("item", "permissions")
     perms_arr = "try_variant_get(item, '$.permissions', 'array<variant>')"
     perms_bad = (
@@ -127,9 +131,9 @@ def item_reason_sql() -> str:
         f"WHEN {_get('item', 'id')} IS NULL THEN 'no_id' "
         f"WHEN {_type('item', 'id')} <> 'STRING' THEN 'bad_id' "
         f"WHEN NOT ({booleans_ok}) THEN 'bad_type' "
-        f"WHEN {perms_bad} THEN 'bad_permissions' "
-        f"WHEN {parents_bad} THEN 'bad_parent' "
-        "END"
+        + (f"WHEN {perms_bad} THEN 'bad_permissions' " if asked("permissions") else "")
+        + (f"WHEN {parents_bad} THEN 'bad_parent' " if asked("parents") else "")
+        + "END"
     )
 
 
@@ -181,7 +185,8 @@ def item_columns(grant_columns: list[str] | None = None) -> list[Column]:
     return cols
 
 
-def decode_pages(pages: DataFrame, arrival_order: bool = False, grant_columns: list[str] | None = None) -> DataFrame:
+def decode_pages(pages: DataFrame, arrival_order: bool = False, grant_columns: list[str] | None = None,
+                 fields: list[str] | None = None, mark_pages: bool = False) -> DataFrame:
     """Items of the chosen row of each page key, and one row per bad page row, from one parse.
 
     The chosen row is the earliest-fetched usable row.  Columns: the page key,
@@ -190,7 +195,9 @@ def decode_pages(pages: DataFrame, arrival_order: bool = False, grant_columns: l
     typed item columns of ``item_columns``.  Replays of a bad page row are
     reported once.  With ``arrival_order`` a page key is judged only on rows
     fetched up to its chosen row: earlier failed fetches are reported, later
-    copies are not.
+    copies are not.  ``fields`` masks the items as ``select_fields`` does, before
+    they are checked, so a bad value under another key does no harm.  With
+    ``mark_pages`` every chosen page also gives a row without an item, at position -1.
 
     Rows are chosen before their items are exploded, in one window over the
     few stored copies of a page, which reuses the partitioning of ``spread_pages``.
@@ -207,21 +214,25 @@ def decode_pages(pages: DataFrame, arrival_order: bool = False, grant_columns: l
     reported = "page_reason IS NOT NULL AND (_bad_at IS NULL OR _bad_at < fetched_at)"
     if arrival_order:
         reported += " AND (_used_at IS NULL OR _used_at = fetched_at)"
+    marked = "_chosen" if mark_pages else "false"
     entries = judged.withColumns({"_chosen": F.expr("usable AND _used_at IS NULL"), "_reported": F.expr(reported)}).select(
-        *PAGE_KEY, "user_email", "fetched_at", "page_reason", F.explode(F.expr("""
+        *PAGE_KEY, "user_email", "fetched_at", "page_reason", F.explode(F.expr(f"""
             concat(filter(array(named_struct('pos', CAST(NULL AS INT), 'item', CAST(NULL AS VARIANT))), x -> _reported),
+                   filter(array(named_struct('pos', -1, 'item', CAST(NULL AS VARIANT))), x -> {marked}),
                    CASE WHEN _chosen THEN transform(files, (x, i) -> named_struct('pos', i, 'item', x))
                         ELSE filter(array(named_struct('pos', 0, 'item', CAST(NULL AS VARIANT))), x -> false) END)
             """)).alias("_entry"))
-    return (entries.select("*", F.col("_entry.pos").alias("item_pos"), F.col("_entry.item").alias("item"))
-            .select(*PAGE_KEY, "item_pos", "user_email", "fetched_at",
-                    F.when(F.col("item_pos").isNull(), F.col("page_reason")).otherwise(F.expr(item_reason_sql())).alias("reason"),
-                    *item_columns(grant_columns)))
+    decoded = (entries.select("*", F.col("_entry.pos").alias("item_pos"), F.col("_entry.item").alias("item"))
+               .select(*PAGE_KEY, "item_pos", "user_email", "fetched_at",
+                       F.when(F.col("item_pos").isNull(), F.col("page_reason"))
+                       .when(F.col("item_pos") >= 0, F.expr(item_reason_sql(fields))).alias("reason"),
+                       *item_columns(grant_columns)))
+    return select_fields(decoded, fields)
 
 
-def decode_items(pages: DataFrame, grant_columns: list[str] | None = None) -> DataFrame:
+def decode_items(pages: DataFrame, grant_columns: list[str] | None = None, fields: list[str] | None = None) -> DataFrame:
     """The valid items of ``decode_pages``, whose grants hold only ``grant_columns`` if given."""
-    return (decode_pages(pages, grant_columns=grant_columns)
+    return (decode_pages(pages, grant_columns=grant_columns, fields=fields)
             .filter(F.col("item_pos").isNotNull() & F.col("reason").isNull()).drop("reason"))
 
 
