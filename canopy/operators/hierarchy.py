@@ -8,8 +8,8 @@ included.  A parent id that no stored file carries becomes a placeholder
 node, named 'root' for drive roots and 'missing' otherwise; placeholders are
 derived on every rebuild, so a folder listed later replaces its placeholder.
 
-Paths are built breadth-first, one equi-join per level, and each level is
-checkpointed to the shared folder so lineage stays one level long.  A walk
+Paths are built breadth-first, one equi-join for every four levels, and what each
+join adds is written to the shared folder so lineage stays one join long.  A walk
 never revisits a node; a cycle that no root reaches is left out with
 everything reachable only through it.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canopy.functions import is_folder, join_ids, label_from_names, placeholder_name
-from canopy.session import checkpoint_dir, materialize
+from canopy.session import checkpoint_dir, materialize, materialize_counted
 
 NODE_COLUMNS = ["id", "name", "mime_type", "trashed", "is_placeholder"]
 PATH_COLUMNS = ["file_id", "path", "names", "depth"]
@@ -84,58 +84,64 @@ def root_nodes(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return nodes.join(edges.select(F.col("file_id").alias("id")), "id", "left_anti")
 
 
-def build_paths(nodes: DataFrame, edges: DataFrame, max_depth: int | None = None) -> DataFrame:
+_STRIDE = 4  # levels that one join adds
+
+
+def _strides(links: DataFrame) -> DataFrame:
+    """Walks of one to ``_STRIDE`` links: _node, where they start, and the ``ids`` and ``names`` of the nodes they go through."""
+    one = links.select("_node", F.array("child_id").alias("ids"), F.array("child_name").alias("names"))
+
+    def joined(walks: DataFrame, more: DataFrame) -> DataFrame:
+        more = more.select(F.col("_node").alias("_from"), F.col("ids").alias("_ids"), F.col("names").alias("_names"))
+        return (walks.join(more, F.element_at("ids", -1) == F.col("_from")).filter(~F.arrays_overlap("ids", "_ids"))
+                .select("_node", F.concat("ids", "_ids").alias("ids"), F.concat("names", "_names").alias("names")))
+
+    two = joined(one, one)
+    return one.unionByName(two).unionByName(joined(two, one.unionByName(two)))
+
+
+def build_paths(nodes: DataFrame, edges: DataFrame, max_depth: int | None = None, names: bool = True) -> DataFrame:
     """Every root-to-node path: ``file_id``, ``path`` (ids), ``names``, ``depth``.
 
-    One join per level against the edges that lead to nodes with children of
-    their own; all other nodes are attached to the finished paths in one last
-    join.  The driver only learns whether a level is empty.  ``max_depth``
-    (nodes per path) raises instead of truncating.
+    Each join adds four levels of nodes with children of their own; all other
+    nodes are attached to the finished paths in one last join, which is left to
+    the caller's query.  The driver only learns how many paths may go on.
+    ``max_depth`` (nodes per path) raises instead of truncating.  Without
+    ``names`` that column is empty, and long names aren't copied down the paths.
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
+    name = F.col("name") if names else F.lit(None).cast("string").alias("name")
     links = (
-        edges.join(nodes.select(F.col("id").alias("file_id"), F.col("name").alias("child_name")),
-                   "file_id", "inner")
+        edges.join(nodes.select(F.col("id").alias("file_id"), name.alias("child_name")), "file_id", "inner")
         .select(F.col("parent_id").alias("_node"), F.col("file_id").alias("child_id"), "child_name")
     )
-    inner = F.col("inner")
     having = edges.select(F.col("parent_id").alias("child_id")).distinct().withColumn("inner", F.lit(True))
-    links = materialize(links.join(having, "child_id", "left").withColumn("inner", F.coalesce(inner, F.lit(False))),
+    links = materialize(links.join(having, "child_id", "left").withColumn("inner", F.coalesce("inner", F.lit(False))),
                         "hierarchy-links")
 
-    def below(paths: DataFrame, children: DataFrame) -> DataFrame:
-        return (paths.join(children, paths.file_id == children._node, "inner")
-                .filter(~F.array_contains("path", F.col("child_id")))
-                .select(F.col("child_id").alias("file_id"),
-                        F.array_append("path", F.col("child_id")).alias("path"),
-                        F.array_append("names", F.col("child_name")).alias("names")))
-
-    level = (
-        root_nodes(nodes, edges)
-        .select(F.col("id").alias("file_id"), F.array("id").alias("path"),
-                F.array("name").alias("names"))
-    )
-    level = materialize(level, "hierarchy-level")
-    levels = [level]
-    depth = 1
-    while True:
-        nxt = materialize(below(level, links.filter(inner)), "hierarchy-level")
-        if nxt.isEmpty():
-            break
-        depth += 1
-        if max_depth is not None and depth > max_depth:
+    def check_depth(paths: DataFrame) -> None:
+        if max_depth is not None and not paths.filter(F.size("path") > max_depth).isEmpty():
             raise DepthLimitExceeded(f"a path is longer than max_depth={max_depth}")
-        levels.append(nxt)
-        level = nxt
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    ends = materialize(below(out, links.filter(~inner)), "hierarchy-ends")
-    if max_depth is not None and not ends.filter(F.size("path") > max_depth).isEmpty():
-        raise DepthLimitExceeded(f"a path is longer than max_depth={max_depth}")
-    out = out.unionByName(ends)
-    return out.withColumn("depth", F.size("path").cast("bigint")).select(*PATH_COLUMNS)
+
+    strides = materialize(_strides(links.filter("inner")), "hierarchy-strides")
+    level = materialize(root_nodes(nodes, edges).select(F.col("id").alias("file_id"), F.array("id").alias("path"), F.array(name).alias("names")),
+                        "hierarchy-roots")
+    out, going_on = level, 1
+    while going_on:
+        below = (level.join(strides, level.file_id == strides._node).filter(~F.arrays_overlap("path", "ids"))
+                 .select(F.element_at("ids", -1).alias("file_id"), F.concat("path", "ids").alias("path"),
+                         F.concat(level.names, strides.names).alias("names"), F.size("ids").alias("stride")))
+        added, going_on = materialize_counted(below, "hierarchy-level", F.col("stride") == _STRIDE)
+        check_depth(added)
+        level = added.filter(F.col("stride") == _STRIDE).drop("stride")
+        out = out.unionByName(added.drop("stride"))
+    leaves = links.filter(~F.col("inner"))
+    ends = out.join(leaves, out.file_id == leaves._node).select(
+        F.col("child_id").alias("file_id"), F.array_append("path", F.col("child_id")).alias("path"),
+        F.array_append("names", F.col("child_name")).alias("names"))
+    check_depth(ends)
+    return out.unionByName(ends).withColumn("depth", F.size("path").cast("bigint")).select(*PATH_COLUMNS)
 
 
 def file_paths(paths: DataFrame) -> DataFrame:
@@ -267,3 +273,62 @@ def distinct_under_folder(paths: DataFrame, nodes: DataFrame) -> DataFrame:
     return folders.join(counted, "id", "left").select(
         "id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                 for c in ("descendants", "sub_folders", "trashed")])
+
+
+def folder_growth(before: DataFrame, after: DataFrame, files_before: DataFrame, files_after: DataFrame) -> DataFrame:
+    """Per folder on any path of two hierarchies: how many paths hold it before and after, and how many came and went.
+
+    A path is its list of ids, so renaming changes nothing, and moving a folder
+    removes and adds all paths under it.  Both sides meet in one aggregation by
+    path; the counts per folder are summed up before they are shuffled.
+    """
+    sides = before.select("path", F.lit(True).alias("old")).unionByName(after.select("path", F.lit(False).alias("old")))
+    paths = sides.groupBy("path").agg(F.max("old").alias("was"), F.max(~F.col("old")).alias("is"))
+    counts = paths.select(F.explode("path").alias("id"), "was", "is").groupBy("id").agg(
+        F.count_if("was").alias("paths_before"), F.count_if("is").alias("paths_after"),
+        F.count_if(~F.col("was")).alias("added"), F.count_if(~F.col("is")).alias("removed"))
+    named = (files_after.select("id", "name", "mime_type", F.lit(1).alias("age"))
+             .unionByName(files_before.select("id", "name", "mime_type", F.lit(2).alias("age")))
+             .groupBy("id").agg(F.min_by(F.struct("name"), "age").alias("file"), F.max(is_folder("mime_type")).alias("folder")))
+    return counts.join(named.filter("folder"), "id").select("id", "file.name", "paths_before", "paths_after", "added", "removed")
+
+
+def shortest_depths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(id, depth) of every node that a root reaches: the number of nodes on its shortest path.
+
+    Each round moves from newly reached nodes to children not seen before.
+    """
+    links = edges.select(F.col("parent_id").alias("id"), F.col("file_id").alias("child"))
+    inner = materialize(links.join(edges.select(F.col("parent_id").alias("child")), "child", "left_semi"), "depth-links")
+    seen, new, depth, left = None, root_nodes(nodes, edges).select("id"), 1, 1
+    while left:
+        new, left = materialize_counted(new.withColumn("depth", F.lit(depth).cast("bigint")), "depths", F.lit(True))
+        seen = new if seen is None else seen.unionByName(new)
+        children = inner.join(new, "id", "left_semi").select(F.col("child").alias("id")).distinct()
+        new, depth = children.join(seen, "id", "left_anti"), depth + 1
+    ends = (links.join(seen, "id").groupBy(F.col("child").alias("id")).agg((F.min("depth") + 1).alias("depth"))
+            .join(seen, "id", "left_anti"))
+    return seen.unionByName(ends)
+
+
+def single_home_tree(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """A plain tree: every node that a root reaches lies in one home, and its other parents are listed as shortcuts.
+
+    The home is the parent nearest to a root, the smallest id among equals.
+    Returns id, parent_id (NULL for a root), depth, label, below (nodes under it in the tree) and shortcuts.
+    """
+    depths = materialize(shortest_depths(nodes, edges), "tree-depths")
+    above = depths.select(F.col("id").alias("parent_id"), F.col("depth").alias("parent_depth"))
+    homes = (edges.select(F.col("file_id").alias("id"), "parent_id").join(depths, "id").join(above, "parent_id", "left")
+             .groupBy("id", "depth").agg(
+                 F.min(F.when(F.col("parent_depth") == F.col("depth") - 1, F.col("parent_id"))).alias("parent_id"),
+                 F.array_sort(F.collect_set("parent_id")).alias("parents")))
+    homes = materialize(homes, "tree-homes")
+    tree = homes.select(F.col("id").alias("file_id"), "parent_id")
+    paths = materialize(build_paths(nodes.join(depths, "id", "left_semi"), tree), "tree-paths")
+    below = paths.select(F.explode("path").alias("id")).groupBy("id").agg((F.count("*") - 1).alias("below"))
+    none = F.array().cast("array<string>")
+    return (paths.select(F.col("file_id").alias("id"), "depth", label_from_names("names").alias("label")).join(below, "id")
+            .join(homes.drop("depth"), "id", "left")
+            .select("id", "parent_id", "depth", "label", "below",
+                    F.coalesce(F.array_remove("parents", F.col("parent_id")), none).alias("shortcuts")))

@@ -87,3 +87,11 @@ def compact_files(files: DataFrame) -> DataFrame:
 def compact_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key; any one of differing rows may stay."""
     return df.dropDuplicates(keys)
+
+
+def column_profile(table: DataFrame, name: str) -> DataFrame:
+    """One row per column of ``table``: its number of rows, and in how many the column isn't NULL.  One pass over the table."""
+    columns = table.columns
+    counted = table.agg(F.count("*").alias("_rows"), *(F.count(c).alias(c) for c in columns))
+    filled = F.array(*(F.struct(F.lit(c.lower()).alias("column_name"), F.col("_rows").alias("rows"), F.col(c).alias("filled")) for c in columns))
+    return counted.select(F.lit(name).alias("table_name"), F.explode(filled).alias("c")).select("table_name", "c.*")

@@ -160,6 +160,19 @@ def exposure_audit_from_pages(spark: SparkSession, base: str) -> DataFrame:
     return exposed_files(files, grants, H.path_labels(paths), SENSITIVE_KEYWORDS)
 
 
+def folder_growth_between_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Per folder, how many paths the later full crawl has added and removed since the earlier one."""
+    from canopy.operators import hierarchy as H
+    c, found = Catalog(spark, base), []
+    for pages in (c.listing_pages, c.recrawl_pages):
+        items = materialize(L.decode_items(pages).select(*ORD_COLS, "id", "name", "mime_type", "parents"), "growth-items")
+        files = materialize(N.extract_files(items, columns=["name", "mime_type"]), "growth-files")
+        edges = materialize(N.extract_parents(items), "growth-parents")
+        found.append((H.build_paths(H.hierarchy_nodes(files, edges), H.hierarchy_edges(files, edges), names=False), files))
+    (before, files_before), (after, files_after) = found
+    return H.folder_growth(before, after, files_before, files_after)
+
+
 def crawl_files_view(files: DataFrame) -> DataFrame:
     """The columns the ingest jobs report for the files table."""
     return files.select("id", "name", "mime_type", "trashed", "created_time", "modified_time",

@@ -44,6 +44,13 @@ class StoredHierarchy:
             self._paths = H.build_paths(self.nodes, self.edges)
         return self._paths
 
+    @property
+    def bare_paths(self) -> DataFrame:
+        """The paths without names."""
+        if self._paths is None:
+            self._paths = H.build_paths(self.nodes, self.edges, names=False)
+        return self._paths
+
     @property
     def labels(self) -> DataFrame:
         return H.path_labels(self.paths)
@@ -64,7 +71,7 @@ def root_nodes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def file_paths(spark: SparkSession, base: str) -> DataFrame:
-    return H.file_paths(StoredHierarchy(spark, base).paths)
+    return H.file_paths(StoredHierarchy(spark, base).bare_paths)
 
 
 def path_segments(spark: SparkSession, base: str) -> DataFrame:
@@ -76,16 +83,16 @@ def path_labels(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ancestor_pairs(spark: SparkSession, base: str) -> DataFrame:
-    return H.ancestor_pairs(StoredHierarchy(spark, base).paths)
+    return H.ancestor_pairs(StoredHierarchy(spark, base).bare_paths)
 
 
 def descendants_of_drive_root(spark: SparkSession, base: str, ancestors: list[str] | None = None) -> DataFrame:
-    return H.ancestor_pairs(StoredHierarchy(spark, base).paths, ancestors=ancestors or DRIVE_ROOTS)
+    return H.ancestor_pairs(StoredHierarchy(spark, base).bare_paths, ancestors=ancestors or DRIVE_ROOTS)
 
 
 def subtree_sizes(spark: SparkSession, base: str) -> DataFrame:
     h = StoredHierarchy(spark, base)
-    return H.subtree_sizes(h.paths, h.nodes)
+    return H.subtree_sizes(h.bare_paths, h.nodes)
 
 
 def largest_folders(spark: SparkSession, base: str) -> DataFrame:
@@ -164,17 +171,17 @@ def multi_parent_files(spark: SparkSession, base: str) -> DataFrame:
 
 
 def node_depths(spark: SparkSession, base: str) -> DataFrame:
-    return H.node_depths(StoredHierarchy(spark, base).paths)
+    return H.node_depths(StoredHierarchy(spark, base).bare_paths)
 
 
 def distinct_files_under_folder(spark: SparkSession, base: str) -> DataFrame:
     h = StoredHierarchy(spark, base)
-    return H.distinct_under_folder(h.paths, h.nodes)
+    return H.distinct_under_folder(h.bare_paths, h.nodes)
 
 
 def inherited_public_exposure(spark: SparkSession, base: str) -> DataFrame:
     h = StoredHierarchy(spark, base)
-    return R.inherited_public_exposure(h.paths, h.files, h.catalog.file_grants)
+    return R.inherited_public_exposure(h.bare_paths, h.files, h.catalog.file_grants)
 
 
 def external_domain_shares(spark: SparkSession, base: str) -> DataFrame:
@@ -206,16 +213,22 @@ def approx_grants_per_domain(spark: SparkSession, base: str) -> DataFrame:
 def permission_inheritance_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Files that lack the wide sharing of a folder somewhere above them."""
     h = StoredHierarchy(spark, base)
-    return R.inheritance_gaps(h.files, h.catalog.file_grants, h.paths)
+    return R.inheritance_gaps(h.files, h.catalog.file_grants, h.bare_paths)
 
 
 def effective_access(spark: SparkSession, base: str) -> DataFrame:
     """Who reaches each stored file, once sharing passes down from everything above it."""
     h = StoredHierarchy(spark, base)
-    return R.effective_access(h.paths, h.files, h.catalog.file_grants)
+    return R.effective_access(h.bare_paths, h.files, h.catalog.file_grants)
 
 
 def owner_departure_impact(spark: SparkSession, base: str) -> DataFrame:
     """What is at stake when an owner's account is closed."""
     h = StoredHierarchy(spark, base)
-    return R.owner_departure_impact(h.paths, h.files, h.catalog.file_grants)
+    return R.owner_departure_impact(h.bare_paths, h.files, h.catalog.file_grants)
+
+
+def single_home_tree(spark: SparkSession, base: str) -> DataFrame:
+    """The many-parent hierarchy as a plain tree with one home per file."""
+    h = StoredHierarchy(spark, base)
+    return H.single_home_tree(h.nodes, h.edges)

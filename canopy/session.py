@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Settings that the jobs in this library are written for: adaptive execution
 # re-plans joins from measured sizes (a side is broadcast only when its
@@ -71,6 +72,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return os.path.join(base, f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def materialize_counted(df, label: str, condition):
+    """``materialize``, and the number of rows for which ``condition`` holds, counted while they are written."""
+    seen = Observation()
+    written = materialize(df.observe(seen, F.count_if(condition).alias("rows")), label)
+    return written, seen.get["rows"]
+
+
 def materialize(df, label: str):
     """Write ``df`` once to a new folder under the shared checkpoint folder and read it back.
 

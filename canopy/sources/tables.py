@@ -38,6 +38,11 @@ class Catalog:
         from canopy.sources.listing import read_listing_pages
         return read_listing_pages(self.spark, table_path(self.base, "listing_pages"))
 
+    @property
+    def recrawl_pages(self) -> DataFrame:
+        from canopy.sources.listing import read_listing_pages
+        return read_listing_pages(self.spark, table_path(self.base, "recrawl_pages"))
+
     @property
     def resume_tokens(self) -> DataFrame:
         return self.table("resume_tokens")
