@@ -217,3 +217,17 @@ def account_coverage(pages: DataFrame, decoded: DataFrame) -> DataFrame:
             .select("address", F.when(F.col("address").contains("@"), email_domain("address")).alias("domain"),
                     F.coalesce("listed", F.lit(False)).alias("listed"),
                     *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("owned", "missed", "granted"))))
+
+
+def grant_status(items: DataFrame, grants: DataFrame) -> DataFrame:
+    """Each stored grant, and whether the latest listing of its file that shows grants still has it.
+
+    ``status`` is 'confirmed', 'revoked', or 'unchecked' where no listed copy of
+    the file has grants at all; ``checked_in`` is the deciding copy's run.
+    """
+    shown = F.struct("run_seq", F.expr("transform(permissions, g -> g.id)").alias("ids"))
+    deciding = (items.filter(F.col("permissions").isNotNull()).groupBy(F.col("id").alias("file_id"))
+                .agg(F.max_by(shown, ord_struct()).alias("_shown")))
+    stored = grants.select("file_id", "id", "perm_type", "email_address", "domain", "role").dropDuplicates(["file_id", "id"])
+    status = (F.when(F.col("_shown").isNull(), "unchecked").when(F.array_contains("_shown.ids", F.col("id")), "confirmed").otherwise("revoked"))
+    return stored.join(deciding, "file_id", "left").select(*stored.columns, status.alias("status"), F.col("_shown.run_seq").alias("checked_in"))

@@ -57,10 +57,9 @@ class CatalogStore:
         return done[-1] if done else None
 
     def replace(self, tables: dict[str, DataFrame]) -> None:
-        """Replace all base tables by these, in one step for every reader; derived tables must be built anew."""
-        missing = set(BASE_TABLES) - set(tables)
-        if missing:
-            raise ValueError(f"a generation needs every base table; missing: {sorted(missing)}")
+        """Replace these base tables in one step for every reader; the others are carried over, derived ones must be built anew."""
+        others = {name: self.read(name) for name in BASE_TABLES if name not in tables}
+        tables = tables | {name: rows for name, rows in others.items() if rows is not None}
         folder = os.path.join(self.root, "generations", f"g{time.time_ns():020d}")
         for name, rows in tables.items():
             rows.write.mode("errorifexists").parquet(os.path.join(folder, name))
