@@ -205,14 +205,6 @@ def subtree_sizes(paths: DataFrame, nodes: DataFrame) -> DataFrame:
     return counts.join(folders, "id", "left_semi").select("path_text", "id", "children_count")
 
 
-def node_depths(paths: DataFrame) -> DataFrame:
-    """Per reachable node: path count, shortest and longest depth, distinct roots."""
-    return paths.groupBy(F.col("file_id").alias("id")).agg(
-        F.count("*").alias("paths"), F.min("depth").alias("min_depth"),
-        F.max("depth").alias("max_depth"),
-        F.countDistinct(F.element_at("path", 1)).alias("roots"))
-
-
 def reachable_ids(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Distinct ids of the nodes that have a path, found without building paths.
 
@@ -243,38 +235,6 @@ def unreachable_nodes(files: DataFrame, parents: DataFrame) -> DataFrame:
     )
 
 
-def distinct_under_folder(paths: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Per folder with a path: distinct nodes below it, sub-folders and trashed ones.
-
-    Every prefix of a path is itself a path, so the nodes after a folder on
-    some path are exactly the last nodes of the longer paths it prefixes:
-    distinct (ancestor, descendant) pairs come straight from the prefix
-    explosion.
-    """
-    pairs = (
-        _prefixes(paths)
-        .filter(F.col("_pos") < F.size("path") - 1)
-        .select(F.col("ancestor_id").alias("id"), F.col("file_id").alias("desc_id"))
-        .distinct()
-    )
-    attrs = nodes.select(F.col("id").alias("desc_id"), is_folder("mime_type").alias("_folder"),
-                         F.coalesce("trashed", F.lit(False)).alias("_trashed"))
-    counted = (
-        pairs.join(attrs, "desc_id", "left")
-        .groupBy("id").agg(
-            F.count("*").alias("descendants"),
-            F.count(F.when(F.col("_folder"), 1)).alias("sub_folders"),
-            F.count(F.when(F.col("_trashed"), 1)).alias("trashed"))
-    )
-    folders = (
-        nodes.filter(is_folder("mime_type") & ~F.col("is_placeholder")).select("id")
-        .join(paths.select(F.col("file_id").alias("id")).distinct(), "id", "left_semi")
-    )
-    return folders.join(counted, "id", "left").select(
-        "id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-                for c in ("descendants", "sub_folders", "trashed")])
-
-
 def folder_growth(before: DataFrame, after: DataFrame, files_before: DataFrame, files_after: DataFrame) -> DataFrame:
     """Per folder on any path of two hierarchies: how many paths hold it before and after, and how many came and went.
 

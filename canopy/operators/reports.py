@@ -21,7 +21,6 @@ from canopy.functions import (
     name_matches_any,
     wide_grant,
 )
-from canopy.operators.hierarchy import ancestor_pairs
 
 
 def largest_folders(sizes: DataFrame, files: DataFrame, labels: DataFrame) -> DataFrame:
@@ -189,42 +188,37 @@ def multi_parent_files(files: DataFrame, parents: DataFrame) -> DataFrame:
     )
 
 
-def inherited_public_exposure(paths: DataFrame, files: DataFrame, grants: DataFrame) -> DataFrame:
-    """Nodes below a folder that has a live anyone/domain grant, through any path."""
-    exposing = (
+def exposing_folders(files: DataFrame, grants: DataFrame) -> DataFrame:
+    """Folders with a live anyone or domain grant, and the widest kind of it."""
+    return (
         grants.filter(wide_grant("perm_type") & ~F.coalesce(F.col("deleted"), F.lit(False)))
         .join(files.filter(is_folder("mime_type")).select(F.col("id").alias("file_id")),
               "file_id", "left_semi")
-        .groupBy(F.col("file_id").alias("folder_id"))
+        .groupBy(F.col("file_id").alias("id"))
         .agg(F.max(F.col("perm_type") == "anyone").alias("_anyone"))
-        .select("folder_id", F.when(F.col("_anyone"), "anyone").otherwise("domain").alias("widest"))
+        .select("id", F.when(F.col("_anyone"), "anyone").otherwise("domain").alias("widest"))
     )
-    pairs = (
-        ancestor_pairs(paths, ancestors=exposing.select(F.col("folder_id").alias("id")))
-        .filter(F.col("ancestor_path") != F.col("path_text"))
-        .select(F.col("file_id").alias("id"), F.col("ancestor_id").alias("folder_id"))
-        .distinct()
-    )
-    return pairs.join(exposing, "folder_id", "inner").select("id", "folder_id", "widest")
 
 
-def _nodes_above(paths: DataFrame) -> DataFrame:
-    """(file_id, above): every node that lies strictly above a node on some path, once."""
-    return paths.select("file_id", F.explode(F.expr("slice(path, 1, size(path) - 1)")).alias("above")).distinct()
+def inherited_public_exposure(above: DataFrame, exposing: DataFrame) -> DataFrame:
+    """Nodes below a folder that has a live anyone/domain grant, through any path."""
+    return (above.join(exposing.withColumnRenamed("id", "above"), "above")
+            .select(F.col("file_id").alias("id"), F.col("above").alias("folder_id"), "widest"))
 
 
-def effective_access(paths: DataFrame, files: DataFrame, grants: DataFrame) -> DataFrame:
+def effective_access(above: DataFrame, files: DataFrame, grants: DataFrame) -> DataFrame:
     """Who reaches each file through its own live grants or those of any node above it.
 
-    The grantee is an address, else a domain, in lower case; NULL stands for
-    everyone.  ``direct`` tells whether the file itself is shared so, and
-    ``inherited_from`` counts the nodes above that pass the access down.
+    ``above`` is ``nodes_above``.  The grantee is an address, else a domain, in
+    lower case; NULL stands for everyone.  ``direct`` tells whether the file
+    itself is shared so, and ``inherited_from`` counts the nodes above that
+    pass the access down.
     """
     live = grants.filter(~F.coalesce("deleted", F.lit(False))).select(
         F.col("file_id").alias("above"), "perm_type",
         F.coalesce(F.lower("email_address"), F.lower("domain")).alias("grantee")).distinct()
     ids = files.select(F.col("id").alias("file_id")).distinct()
-    reach = _nodes_above(paths).unionByName(ids.withColumn("above", F.col("file_id")))
+    reach = above.unionByName(ids.withColumn("above", F.col("file_id")))
     return (
         reach.join(live, "above").join(ids, "file_id", "left_semi")
         .groupBy("file_id", "perm_type", "grantee").agg(
@@ -233,15 +227,15 @@ def effective_access(paths: DataFrame, files: DataFrame, grants: DataFrame) -> D
     )
 
 
-def owner_departure_impact(paths: DataFrame, files: DataFrame, grants: DataFrame) -> DataFrame:
+def owner_departure_impact(above: DataFrame, files: DataFrame, grants: DataFrame) -> DataFrame:
     """Per owner: files, those that nobody else reaches, and files of others below the owner's own."""
     owned = (files.select(F.col("id").alias("file_id"), F.lower(first_owner_email("owners")).alias("owner"))
              .filter(F.col("owner").isNotNull()).distinct())
-    shared = (effective_access(paths, files, grants).join(owned, "file_id")
+    shared = (effective_access(above, files, grants).join(owned, "file_id")
               .filter(~F.col("grantee").eqNullSafe(F.col("owner")))
               .select("file_id", F.lit(True).alias("_shared")).distinct())
     holders = owned.select(F.col("file_id").alias("above"), F.col("owner").alias("_holder"))
-    below = (_nodes_above(paths).join(holders, "above").join(owned, "file_id")
+    below = (above.join(holders, "above").join(owned, "file_id")
              .filter(F.col("owner") != F.col("_holder")).select("_holder", "file_id").distinct()
              .groupBy(F.col("_holder").alias("owner")).agg(F.count("*").alias("_below")))
     return (
@@ -269,7 +263,7 @@ def sample_paths(labels: DataFrame, fraction: float, seed: int) -> DataFrame:
     return labels.filter(unit < F.lit(fraction)).select("path_text", "id", "label")
 
 
-def inheritance_gaps(files: DataFrame, grants: DataFrame, paths: DataFrame) -> DataFrame:
+def inheritance_gaps(files: DataFrame, grants: DataFrame, above: DataFrame) -> DataFrame:
     """Stored files below a widely shared folder whose own wide grants don't reach its audience.
 
     One row per file, folder and audience ('anyone', or 'domain' with its
@@ -281,8 +275,7 @@ def inheritance_gaps(files: DataFrame, grants: DataFrame, paths: DataFrame) -> D
             .select("file_id", "perm_type", F.when(~anyone, F.lower("domain")).alias("domain")).distinct())
     folders = (files.filter(is_folder("mime_type")).select(F.col("id").alias("folder_id"), F.col("name").alias("folder_name"))
                .join(wide.withColumnRenamed("file_id", "folder_id"), "folder_id"))
-    above = paths.select("file_id", F.explode(F.slice("path", 1, F.size("path") - 1)).alias("folder_id")).distinct()
-    reach = above.join(folders, "folder_id")
+    reach = above.withColumnRenamed("above", "folder_id").join(folders, "folder_id")
     own = wide.select(F.col("file_id").alias("_file"), F.col("perm_type").alias("_type"), F.col("domain").alias("_domain"))
     covered = (F.col("file_id") == F.col("_file")) & ((F.col("_type") == "anyone") | (
         (F.col("perm_type") == "domain") & F.col("domain").eqNullSafe(F.col("_domain"))))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.functions import SENSITIVE_KEYWORDS
+from canopy.operators import above as A
 from canopy.operators import hierarchy as H
 from canopy.operators import quality as Q
 from canopy.operators import reports as R
@@ -171,17 +172,19 @@ def multi_parent_files(spark: SparkSession, base: str) -> DataFrame:
 
 
 def node_depths(spark: SparkSession, base: str) -> DataFrame:
-    return H.node_depths(StoredHierarchy(spark, base).bare_paths)
+    h = StoredHierarchy(spark, base)
+    return A.node_depths(h.nodes, h.edges)
 
 
 def distinct_files_under_folder(spark: SparkSession, base: str) -> DataFrame:
     h = StoredHierarchy(spark, base)
-    return H.distinct_under_folder(h.bare_paths, h.nodes)
+    return A.distinct_under_folder(A.nodes_above(h.edges), h.nodes, h.edges)
 
 
 def inherited_public_exposure(spark: SparkSession, base: str) -> DataFrame:
     h = StoredHierarchy(spark, base)
-    return R.inherited_public_exposure(h.bare_paths, h.files, h.catalog.file_grants)
+    exposing = R.exposing_folders(h.files, h.catalog.file_grants)
+    return R.inherited_public_exposure(A.nodes_above(h.edges, among=exposing), exposing)
 
 
 def external_domain_shares(spark: SparkSession, base: str) -> DataFrame:
@@ -213,22 +216,30 @@ def approx_grants_per_domain(spark: SparkSession, base: str) -> DataFrame:
 def permission_inheritance_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Files that lack the wide sharing of a folder somewhere above them."""
     h = StoredHierarchy(spark, base)
-    return R.inheritance_gaps(h.files, h.catalog.file_grants, h.bare_paths)
+    exposing = R.exposing_folders(h.files, h.catalog.file_grants)
+    return R.inheritance_gaps(h.files, h.catalog.file_grants, A.nodes_above(h.edges, among=exposing))
 
 
 def effective_access(spark: SparkSession, base: str) -> DataFrame:
     """Who reaches each stored file, once sharing passes down from everything above it."""
     h = StoredHierarchy(spark, base)
-    return R.effective_access(h.bare_paths, h.files, h.catalog.file_grants)
+    shared = h.catalog.file_grants.select(F.col("file_id").alias("id"))
+    return R.effective_access(A.nodes_above(h.edges, among=shared), h.files, h.catalog.file_grants)
 
 
 def owner_departure_impact(spark: SparkSession, base: str) -> DataFrame:
     """What is at stake when an owner's account is closed."""
     h = StoredHierarchy(spark, base)
-    return R.owner_departure_impact(h.bare_paths, h.files, h.catalog.file_grants)
+    return R.owner_departure_impact(A.nodes_above(h.edges), h.files, h.catalog.file_grants)
 
 
 def single_home_tree(spark: SparkSession, base: str) -> DataFrame:
     """The many-parent hierarchy as a plain tree with one home per file."""
     h = StoredHierarchy(spark, base)
     return H.single_home_tree(h.nodes, h.edges)
+
+
+def dormant_folders(spark: SparkSession, base: str, cutoff: str = STALE_CUTOFF) -> DataFrame:
+    """Whole folders that can be archived, because nothing in them has changed since ``cutoff``."""
+    h = StoredHierarchy(spark, base)
+    return A.dormant_folders(A.nodes_above(h.edges), h.nodes, h.edges, h.files, cutoff)

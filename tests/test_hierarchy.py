@@ -7,6 +7,7 @@ import random
 import pytest
 
 from canopy.operators import hierarchy as H
+from canopy.operators.above import distinct_under_folder, node_depths, nodes_above
 from canopy.operators.cycles import cycle_members
 from canopy.operators.reports import largest_folders
 
@@ -100,9 +101,9 @@ def test_subtree_sizes_count_paths_and_k_squared_rows(spark):
 
 def test_descendants_and_distinct_under_folder(spark):
     fdf, pdf = _tables(spark, FILES, EDGES)
-    nodes = H.hierarchy_nodes(fdf, pdf)
-    paths = H.build_paths(nodes, H.hierarchy_edges(fdf, pdf))
-    under = {r.id: (r.descendants, r.sub_folders, r.trashed) for r in H.distinct_under_folder(paths, nodes).collect()}
+    nodes, edges = H.hierarchy_nodes(fdf, pdf), H.hierarchy_edges(fdf, pdf)
+    paths = H.build_paths(nodes, edges)
+    under = {r.id: (r.descendants, r.sub_folders, r.trashed) for r in distinct_under_folder(nodes_above(edges), nodes, edges).collect()}
     assert under["F1"] == (4, 3, 0)       # F2, F3, D1, E1 counted once each
     assert under["F4"] == (1, 0, 1)
     pairs = H.ancestor_pairs(paths, ancestors=["F3"]).collect()
@@ -137,7 +138,7 @@ def test_random_dags_path_count_is_sum_over_parents(spark):
     fdf, pdf = _tables(spark, files, edges)
     paths = H.build_paths(H.hierarchy_nodes(fdf, pdf), H.hierarchy_edges(fdf, pdf))
     assert sorted(tuple(r.path) for r in paths.collect()) == _brute_paths(files, edges)
-    depths = {r.id: r.paths for r in H.node_depths(paths).collect()}
+    depths = {r.id: r.paths for r in node_depths(H.hierarchy_nodes(fdf, pdf), H.hierarchy_edges(fdf, pdf)).collect()}
     par = {}
     for c, p in set(edges):
         par.setdefault(c, []).append(p)

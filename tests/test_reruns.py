@@ -85,7 +85,6 @@ def test_inheritance_gaps(spark):
         ("top", "domain", "X.example", None), ("top", "domain", "x.example", False), ("in", "anyone", None, False), ("in", "anyone", None, True),
         ("a", "domain", "x.example", False), ("b", "anyone", "ignored", False), ("c", "anyone", None, True)],
         "file_id string, perm_type string, domain string, deleted boolean")
-    paths = spark.createDataFrame([("top", ["top"]), ("in", ["top", "in"]), ("a", ["top", "in", "a"]), ("b", ["top", "b"]), ("c", ["top", "in", "c"])],
-                                  "file_id string, path array<string>")
-    assert sorted((r.id, r.folder_id, r.perm_type, r.domain or "") for r in inheritance_gaps(files, grants, paths).collect()) == [
+    above = spark.createDataFrame([("in", "top"), ("a", "top"), ("a", "in"), ("b", "top"), ("c", "top"), ("c", "in")], "file_id string, above string")
+    assert sorted((r.id, r.folder_id, r.perm_type, r.domain or "") for r in inheritance_gaps(files, grants, above).collect()) == [
         ("a", "in", "anyone", ""), ("c", "in", "anyone", ""), ("c", "top", "domain", "x.example")]
