@@ -58,7 +58,8 @@ def encode_texts(docs: DataFrame, ranks: str, text_column: str = "text", decoded
 
     With ``decoded``, also add ``decoded``: the bytes that the ids stand for.
     ``ranks`` is a rank file that every worker can read.  Null counts as the
-    empty text, which has no ids.  No special tokens are recognised.
+    empty text, which has no ids.  No special tokens are recognised.  Columns
+    of these names that the rows have already are replaced.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoding(ranks)
@@ -71,9 +72,8 @@ def encode_texts(docs: DataFrame, ranks: str, text_column: str = "text", decoded
                     columns.append(pa.array([encoder.decode_bytes(x) for x in ids], pa.binary()))
                 yield pa.RecordBatch.from_arrays(columns, names=["row", "token_ids", "decoded"][: len(columns)])
 
-    rows = docs.select(F.struct("*").alias("row"), F.col(text_column).cast("string").alias("text"))
-    if decoded:
-        rows = rows.withColumn("row", F.col("row").dropFields(text_column))
+    replaced = ["token_ids"] + ["decoded", text_column] * decoded
+    rows = docs.select(F.struct("*").dropFields(*replaced).alias("row"), F.col(text_column).cast("string").alias("text"))
     kind = rows.schema["row"].dataType.simpleString()
     found = rows.mapInArrow(run, f"row {kind}, token_ids binary" + ", decoded binary" * decoded)
     return found.select("row.*", "token_ids", *["decoded"] * decoded)

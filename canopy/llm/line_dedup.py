@@ -53,7 +53,8 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     Passages are windows of three lines (``repeated_lines``) and runs of words
     inside or across lines (``passages``).  ``removed_lines`` has the numbers of
-    the lines removed whole, ``shortened_lines`` of those cut in part.  Texts
+    the lines removed whole, ``shortened_lines`` of those cut in part; columns
+    of these names that the rows have already are replaced.  Texts
     that repeat nothing, null and empty ones are returned as they are; a text
     that only repeats others becomes empty.  Rows equal in id and text are the
     same document and are treated alike.
@@ -73,5 +74,5 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     none = F.array().cast("array<int>")
     return found.select(
         *(F.when(changed, F.col("cut.text")).otherwise(text).alias(c) if c == text_column else F.col(f"row.`{c}`")
-          for c in docs.columns),
+          for c in docs.drop("removed_lines", "shortened_lines").columns),
         F.coalesce("cut.removed", none).alias("removed_lines"), F.coalesce("cut.shortened", none).alias("shortened_lines"))

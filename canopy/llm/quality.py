@@ -171,7 +171,10 @@ def fit_on(labelled: DataFrame, text_column: str = "text", quality_column: str =
 
 
 def score_quality(docs: DataFrame, model: LineModel, text_column: str = "text") -> DataFrame:
-    """Add ``score`` to all rows of ``docs``: from 0 to 1, higher for better texts.  Null counts as the empty text."""
+    """Add ``score`` to all rows of ``docs``: from 0 to 1, higher for better texts.
+
+    Null counts as the empty text.  A ``score`` that the rows have already is replaced.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 500):
@@ -179,5 +182,5 @@ def score_quality(docs: DataFrame, model: LineModel, text_column: str = "text")
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(model.documents(*_stacked(part.column(1))))],
                                                  names=["row", "score"])
 
-    rows = docs.select(F.struct("*").alias("row"), F.col(text_column).cast("string").alias("text"))
+    rows = docs.select(F.struct("*").dropFields("score").alias("row"), F.col(text_column).cast("string").alias("text"))
     return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, score double").select("row.*", "score")
