@@ -10,7 +10,7 @@ from canopy.operators.normalize import flatten_grants, ord_struct
 from canopy.operators.numbering import dense_sequence
 from canopy.schemas import PAGE_KEY
 from canopy.session import materialize
-from canopy.sources.listing import item_reason_sql, parse_pages, spread_pages, valid_item_count
+from canopy.sources.listing import decode_items, item_reason_sql, parse_pages, spread_pages, valid_item_count
 
 LISTING_KEY = ["run_seq", "user_seq"]
 
@@ -93,8 +93,12 @@ def page_chain_breaks(pages: DataFrame) -> DataFrame:
     listing with a huge number of pages is spread over many tasks), and each
     page is matched to its predecessor by an equi-join on number - 1.
     """
-    used = used_pages(page_status(pages)).select(
-        *PAGE_KEY, "user_email", "page_token", "next_page_token")
+    return chain_breaks_from_status(page_status(pages))
+
+
+def chain_breaks_from_status(status: DataFrame) -> DataFrame:
+    """``page_chain_breaks`` over page status rows."""
+    used = used_pages(status).select(*PAGE_KEY, "user_email", "page_token", "next_page_token")
     numbered = dense_sequence(used, PAGE_KEY, name="_n")
     prev = numbered.select(
         (F.col("_n") + 1).alias("_n"), F.col("run_seq").alias("_prun"),
@@ -231,3 +235,27 @@ def grant_status(items: DataFrame, grants: DataFrame) -> DataFrame:
     stored = grants.select("file_id", "id", "perm_type", "email_address", "domain", "role").dropDuplicates(["file_id", "id"])
     status = (F.when(F.col("_shown").isNull(), "unchecked").when(F.array_contains("_shown.ids", F.col("id")), "confirmed").otherwise("revoked"))
     return stored.join(deciding, "file_id", "left").select(*stored.columns, status.alias("status"), F.col("_shown.run_seq").alias("checked_in"))
+
+
+def fully_listed_accounts(pages: DataFrame) -> DataFrame:
+    """Accounts (``user_email``) whose every listing reached its last page, without a failed page or a break in its tokens."""
+    status = materialize(page_status(pages), "page-status")
+    whole = completeness_from_status(status).where("complete AND failed_pages = 0").select(*LISTING_KEY)
+    whole = whole.join(chain_breaks_from_status(status), LISTING_KEY, "left_anti").withColumn("whole", F.lit(True))
+    return (status.select("user_email", *LISTING_KEY).distinct().join(whole, LISTING_KEY, "left")
+            .groupBy("user_email").agg(F.min(F.coalesce("whole", F.lit(False))).alias("whole")).where("whole").select("user_email"))
+
+
+def file_presence(pages: DataFrame, files: DataFrame, views: DataFrame) -> DataFrame:
+    """Whether a later crawl still finds each stored file: 'seen', 'gone' or 'unproven'.
+
+    A file is gone only if accounts are known to have viewed it and the crawl listed all of
+    them to the end.  ``viewers`` counts these accounts, ``unlisted`` those not fully listed.
+    """
+    seen = decode_items(pages, fields=["id"]).select("id", F.lit(True).alias("seen")).distinct()
+    listed = fully_listed_accounts(pages).withColumn("listed", F.lit(True))
+    viewers = (views.select("id", "user_email").distinct().join(listed, "user_email", "left")
+               .groupBy("id").agg(F.count("user_email").alias("viewers"), F.count_if(F.col("listed").isNull()).alias("unlisted")))
+    status = F.when(F.col("seen"), "seen").when((F.col("viewers") > 0) & (F.col("unlisted") == 0), "gone").otherwise("unproven")
+    return (files.select("id", "name").dropDuplicates(["id"]).join(seen, "id", "left").join(viewers, "id", "left")
+            .select("id", "name", status.alias("status"), *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("viewers", "unlisted"))))

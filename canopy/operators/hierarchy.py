@@ -100,7 +100,8 @@ def _strides(links: DataFrame) -> DataFrame:
     return one.unionByName(two).unionByName(joined(two, one.unionByName(two)))
 
 
-def build_paths(nodes: DataFrame, edges: DataFrame, max_depth: int | None = None, names: bool = True) -> DataFrame:
+def build_paths(nodes: DataFrame, edges: DataFrame, max_depth: int | None = None, names: bool = True,
+                start: DataFrame | None = None) -> DataFrame:
     """Every root-to-node path: ``file_id``, ``path`` (ids), ``names``, ``depth``.
 
     Each join adds four levels of nodes with children of their own; all other
@@ -108,6 +109,7 @@ def build_paths(nodes: DataFrame, edges: DataFrame, max_depth: int | None = None
     the caller's query.  The driver only learns how many paths may go on.
     ``max_depth`` (nodes per path) raises instead of truncating.  Without
     ``names`` that column is empty, and long names aren't copied down the paths.
+    ``start`` (file_id, path, names) gives paths to go on from instead of the roots.
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
@@ -125,8 +127,9 @@ def build_paths(nodes: DataFrame, edges: DataFrame, max_depth: int | None = None
             raise DepthLimitExceeded(f"a path is longer than max_depth={max_depth}")
 
     strides = materialize(_strides(links.filter("inner")), "hierarchy-strides")
-    level = materialize(root_nodes(nodes, edges).select(F.col("id").alias("file_id"), F.array("id").alias("path"), F.array(name).alias("names")),
-                        "hierarchy-roots")
+    if start is None:
+        start = root_nodes(nodes, edges).select(F.col("id").alias("file_id"), F.array("id").alias("path"), F.array(name).alias("names"))
+    level = materialize(start, "hierarchy-roots")
     out, going_on = level, 1
     while going_on:
         below = (level.join(strides, level.file_id == strides._node).filter(~F.arrays_overlap("path", "ids"))
@@ -206,7 +209,12 @@ def subtree_sizes(paths: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def reachable_ids(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Distinct ids of the nodes that have a path, found without building paths.
+    """Distinct ids of the nodes that have a path, found without building paths."""
+    return reached_from(root_nodes(nodes, edges).select("id"), edges)
+
+
+def reached_from(start: DataFrame, edges: DataFrame) -> DataFrame:
+    """Distinct ids of the nodes in ``start`` and of all nodes below them.
 
     Each round moves from newly reached nodes to their children not seen
     before, so the work grows with the edges and not with the number of paths.
@@ -214,7 +222,7 @@ def reachable_ids(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     links = edges.select(F.col("parent_id").alias("id"), F.col("file_id").alias("child"))
     inner = materialize(links.join(edges.select(F.col("parent_id").alias("child")), "child", "left_semi"), "reach-links")
-    new = materialize(root_nodes(nodes, edges).select("id"), "reached")
+    new = materialize(start, "reached")
     seen = new
     while not new.isEmpty():
         children = inner.join(new, "id", "left_semi").select(F.col("child").alias("id")).distinct()

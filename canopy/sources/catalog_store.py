@@ -3,7 +3,8 @@
 Base tables (``files``, ``user_files``, ``permissions``, ``parents`` and the
 ``quarantine`` report) only ever grow: new rows are appended after an
 anti-join against what is stored, so replaying the same input adds nothing.
-Derived tables (``paths``, ``labels``) are rebuilt and overwritten whole.
+Derived tables (``paths``, ``labels``) are overwritten whole, and so is the
+``history`` of files, which can't be rebuilt and so outlives every ``replace``.
 
 A store can sit on top of a read-only base folder (for example an earlier
 crawl's export): reads see the base rows plus everything appended here,
@@ -27,6 +28,7 @@ from canopy.schemas import STORED_NAMES
 
 BASE_TABLES = ("files", "user_files", "permissions", "parents", "quarantine")
 DERIVED_TABLES = ("paths", "labels")
+HISTORY_TABLES = ("history",)
 COMMITTED = "_COMMITTED"
 
 
@@ -46,7 +48,7 @@ class CatalogStore:
         self.base_names = dict(STORED_NAMES if base_names is None else base_names)
 
     def path(self, name: str) -> str:
-        return os.path.join(self._generation() or self.root, name)
+        return os.path.join(self.root if name in HISTORY_TABLES else self._generation() or self.root, name)
 
     def _generation(self) -> str | None:
         """The folder of the newest complete generation; None while the tables were never replaced."""
@@ -98,9 +100,9 @@ class CatalogStore:
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
         """Stored rows of ``name`` (base rows first), or an empty frame / None.
 
-        A derived table reads its newest version.
+        An overwritten table reads its newest version.
         """
-        if name in DERIVED_TABLES:
+        if name in DERIVED_TABLES + HISTORY_TABLES:
             latest = self._latest_version(name)
             if latest is not None:
                 return self.spark.read.parquet(latest)
@@ -122,7 +124,7 @@ class CatalogStore:
         rows.write.mode("append").parquet(self.path(name))
 
     def overwrite(self, name: str, rows: DataFrame) -> str:
-        """Replace a derived table by writing a new version beside the old ones.
+        """Replace a derived or history table by writing a new version beside the old ones.
 
         Nothing is deleted: readers switch to the newest complete version,
         and older versions stay until their owner removes them.
@@ -141,7 +143,7 @@ class CatalogStore:
     def register_views(self, prefix: str = "") -> list[str]:
         """Expose every stored table as a temporary view for ad hoc SQL."""
         names = []
-        for name in BASE_TABLES + DERIVED_TABLES:
+        for name in BASE_TABLES + DERIVED_TABLES + HISTORY_TABLES:
             df = self.read(name)
             if df is not None:
                 df.createOrReplaceTempView(prefix + name)
