@@ -6,15 +6,16 @@ windows are counted.  A ROLLUP over the columns then sums them up to each
 shorter prefix, so that one pass gives the occurrences of every phrase of one
 to five words.
 
-A phrase can't occur more often than a word or a pair of neighbouring words in
-it.  So words and pairs are counted by 64-bit hash first, and windows end where
-a rare one begins.  The common ones travel to the tasks as a bitmap of fixed
-size; where two share a bit, a window is only longer than it had to be.
+A phrase can't occur more often than a word, a pair or a triple of neighbouring
+words in it.  So words and pairs are counted by 64-bit hash first, then the
+triples made of common pairs, and windows end where a rare one begins.  The
+common ones travel to the tasks as bitmaps of fixed size; where two share a bit,
+a window is only longer than it had to be.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,15 @@ class _Words:
         """One key per word and the word that follows it; what ``goes_on`` rules out is no pair."""
         return shingles.mix(self.hash * _PLACE[1] + np.append(self.hash[1:], self.hash[:1]) * _PLACE[2] + self.lang)
 
+    def triple_keys(self) -> np.ndarray:
+        """One key per word and the two that follow it, whether or not they are in the same piece."""
+        return shingles.mix(sum(np.roll(self.hash, -k) * _PLACE[k] for k in range(3)) ^ self.lang)
+
+    def common_pairs(self, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which words are in the bitmap, and which make a pair with the next word that is in it too."""
+        known = bitmaps.contains(bits, self.word_keys())
+        return known, self.goes_on & bitmaps.contains(bits, self.pair_keys()) & known & np.append(known[1:], False)[: len(known)]
+
     def strings(self) -> pa.Array:
         ends = np.cumsum(np.append(0, self.end - self.start)).astype(np.int64)
         letters = self.data[(self.data != 32) & ((self.data < 9) | (self.data > 13))]
@@ -94,33 +104,40 @@ def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[_Words, pa.Array]]:
         yield _Words(np.concatenate(parts), sizes, codes[rows]), batch.column(0).take(pa.array(rows))
 
 
-def _key_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for words, _ in _chunks(batch):
-            keys, count = np.unique(np.append(words.word_keys(), words.pair_keys()[words.goes_on]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(count)], names=["key", "n"])
-
+def _common_bits(texts: DataFrame, min_count: int, keys_of: Callable[[_Words], np.ndarray]) -> np.ndarray:
+    """Bitmap of the keys that ``keys_of`` gives ``min_count`` times or more."""
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words, _ in _chunks(batch):
+                keys, count = np.unique(keys_of(words), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(count)], names=["key", "n"])
 
-def _common_bits(texts: DataFrame, min_count: int) -> np.ndarray:
-    """Bitmap of the words and pairs of words that occur ``min_count`` times or more in a language."""
-    counts = texts.mapInArrow(_key_counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    return bitmaps.bitmaps(counts.where(F.col("n") >= min_count).select("key", F.lit(True).alias("common")), ["common"])[0]
+    summed = texts.mapInArrow(counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return bitmaps.bitmaps(summed.where(F.col("n") >= min_count).select("key", F.lit(True).alias("common")), ["common"])[0]
 
 
 def _counted_windows(texts: DataFrame, min_count: int) -> DataFrame:
     """(lang, w1 .. w5, n): windows of ``texts`` (lang, text), each counted within some megabytes of text."""
-    bits = _common_bits(texts, min_count)
+    bits = _common_bits(texts, min_count, lambda words: np.append(words.word_keys(), words.pair_keys()[words.goes_on]))
+
+    def triples(words: _Words) -> np.ndarray:
+        pairs = words.common_pairs(bits)[1]
+        return words.triple_keys()[pairs & np.roll(pairs, -1)]
+
+    triple_bits = _common_bits(texts, min_count, triples)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words, langs in _chunks(batch):
-                known = bitmaps.contains(bits, words.word_keys())
-                joined = words.goes_on & bitmaps.contains(bits, words.pair_keys()) & known & np.append(known[1:], False)[: len(known)]
+                known, joined = words.common_pairs(bits)
+                tripled = bitmaps.contains(triple_bits, words.triple_keys())
                 size, key, inside = np.zeros(len(known), np.int64), words.lang.copy(), known
                 for k in range(LONGEST):
                     size += inside
                     key[inside] += (np.roll(words.hash, -k) * _PLACE[k])[inside]
                     inside = inside & np.roll(joined, -k)
+                    if k:
+                        inside = inside & np.roll(tripled, 1 - k)
                 _, first, count = np.unique(shingles.mix(key), return_index=True, return_counts=True)
                 strings = words.strings()
                 columns = [strings.take(pa.array(first + k, mask=size[first] <= k)).cast(pa.string()) for k in range(LONGEST)]
