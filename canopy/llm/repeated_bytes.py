@@ -26,11 +26,12 @@ from canopy.session import materialize
 LENGTH = 100
 PIECE = 32
 _CHOICE = LENGTH - PIECE + 1  # pieces in a string
-CROWDED = 10_000  # different stretches in a group, above which it is divided by another piece
+CROWDED = 10_000  # stretches in a group, above which copies are set aside first, and what differs is divided by another piece
 _ROUNDS = 6
 _LONGEST_STRETCH = 4096  # strings
 _CHUNK = 1 << 20  # bytes looked at together
 _SORTED = 1 << 18  # bytes sorted together, but for a larger group; more don't fit a processor's cache
+_UNCOUNTED = np.uint64(24)  # bits of a piece's hash that are left out where pieces are counted
 _BASE, _OTHER_BASE = 0xC2B2AE3D27D4EB4F, 0x9FB21C651E98DF25
 
 
@@ -88,21 +89,28 @@ def _parts(texts: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray
         yield np.concatenate(held), np.cumsum([len(x) for x in held]), np.array(rows), np.array(starts)
 
 
+def _spread(picked: np.ndarray) -> np.ndarray:
+    """Hashes of picked pieces, which are small ones, spread evenly over all values, as bitmaps need them."""
+    return shingles.mix(picked)
+
+
 def _piece_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for data, ends, _, _ in _parts(shingles.texts(batch.column(0))):
             pieces, picked = _pieces(data, 0)
             at, count, key = stretches(picked, ends)
             again = _picked_twice(pieces, picked)
-            keys, codes = np.append(key, again), np.append(_codes(data, at, count), ~again)
+            keys, codes = _spread(np.append(key, again)) >> _UNCOUNTED, np.append(_codes(data, at, count), ~again)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(codes.view(np.int64))], names=["key", "code"])
 
 
 def _shared_pieces(texts: DataFrame) -> list[np.ndarray]:
-    """Bitmaps of the hashes of pieces that more than one stretch picks, and of those picked by stretches that differ."""
+    """Bitmaps of the hashes of pieces that more than one stretch picks, of those picked by stretches that differ, and by very many."""
     met = (texts.select("text").mapInArrow(_piece_codes, "key long, code long").groupBy("key")
            .agg(F.count("*").alias("n"), F.min("code").alias("least"), F.max("code").alias("most")).where("n > 1"))
-    return bitmaps.bitmaps(met.select("key", F.lit(True).alias("shared"), (F.col("least") != F.col("most")).alias("differ")), ["shared", "differ"])
+    return bitmaps.bitmaps(met.select(F.shiftleft("key", int(_UNCOUNTED)).alias("key"), F.lit(True).alias("shared"),
+                                      (F.col("least") != F.col("most")).alias("differ"), (F.col("n") > CROWDED).alias("crowded")),
+                           ["shared", "differ", "crowded"])
 
 
 def _slices_of(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -126,9 +134,9 @@ def _stretch_rows(texts: DataFrame, seed: int, shared: list[np.ndarray] | None)
                 at, count, piece = stretches(_pieces(data, seed)[1], ends)
                 differ = np.ones(len(at), bool)
                 if shared is not None:
-                    met = bitmaps.contains(shared[0], piece)
+                    met = bitmaps.contains(shared[0], _spread(piece))
                     at, count, piece = at[met], count[met], piece[met]
-                    differ = bitmaps.contains(shared[1], piece)
+                    differ = bitmaps.contains(shared[1], _spread(piece))
                 part = np.searchsorted(ends, at, "right")
                 source, begin, size = row[part], np.append(0, ends)[part], count + LENGTH - 1
                 new = shingles.mix(piece ^ key[source].view(np.uint64)).view(np.int64)
@@ -232,19 +240,29 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _repeats_in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by key in; (id, place, size) of the repeated bytes out.  Whole groups are sorted together, some megabytes at a time."""
+    """Stretches sorted by key in; (id, place, size) of the repeated bytes out.
+
+    Copies of an earlier stretch are repeated as a whole; the others are
+    compared by their text, whole groups together, some megabytes at a time.
+    """
     def found(rows: pa.Table) -> pa.RecordBatch:
         rows = rows.combine_chunks()
-        place = rows["place"].to_numpy()
+        key, code, place, size = (rows[c].to_numpy() for c in ("key", "code", "place", "size"))
         ids = pc.rank(rows["id"].combine_chunks(), "ascending", null_placement="at_start", tiebreaker="dense").to_numpy().astype(np.int64)
         _, document = np.unique((ids << 32) + (place >> 32) + (1 << 31), return_inverse=True)
-        flags = repeats(list(shingles.texts(rows["text"].combine_chunks().cast(pa.large_binary()))), (document << 32) + (place & 0xFFFFFFFF))
-        runs = [_runs(x) for x in flags]
-        source = np.repeat(np.arange(len(runs)), [len(a) for a, _ in runs])
-        start, end = (np.concatenate([r[k] for r in runs]).astype(np.int64) for k in (0, 1))
+        order = (document << 32) + (place & 0xFFFFFFFF)
+        row = np.lexsort((order, code, key))
+        head = np.flatnonzero(np.append(True, (np.diff(key[row]) != 0) | (np.diff(code[row]) != 0)))
+        later = row[order[row] > np.repeat(order[row[head]], np.diff(np.append(head, len(row))))]
+        first = row[head]
+        first = first[rows["text"].is_valid().to_numpy()[first]]
+        texts = rows["text"].combine_chunks().take(pa.array(first)).cast(pa.large_binary())
+        runs = [_runs(x) for x in (repeats(list(shingles.texts(texts)), order[first]) if len(first) else [])]
+        source = np.append(later, np.repeat(first, [len(a) for a, _ in runs])).astype(np.int64)
+        start, end = (np.concatenate([np.zeros(0, np.int64), *(r[k] for r in runs)]) for k in (0, 1))
         return pa.RecordBatch.from_arrays(
-            [rows["id"].combine_chunks().take(pa.array(source)), pa.array(place[source] + start), pa.array(end - start + LENGTH - 1)],
-            names=["id", "place", "size"])
+            [rows["id"].combine_chunks().take(pa.array(source)), pa.array(place[source] + np.append(np.zeros(len(later), np.int64), start)),
+             pa.array(np.append(size[later], end - start + LENGTH - 1))], names=["id", "place", "size"])
 
     held, size = [], 0
     for batch in batches:
@@ -262,41 +280,43 @@ def _repeats_in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _first_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each different stretch of ``rows`` at its first place (key, id, place, text) if others differ, and where its later copies lie (id, place, size)."""
+    """Each different stretch of ``rows`` at its first place if others differ, and where its later copies lie (id, place, size)."""
     rows = materialize(rows, "stretches")
-    first = materialize(rows.groupBy("key", "code").agg(F.min(F.struct("id", "place", "text")).alias("first"), F.count("*").alias("n")),
+    first = materialize(rows.groupBy("key", "code").agg(F.min(F.struct("id", "place", "size", "text")).alias("first"), F.count("*").alias("n")),
                         "first-stretches")
     copied = first.where("n > 1").select("key", "code", F.struct("first.id", "first.place").alias("first"))
     later = (rows.select("key", "code", "id", "place", "size").join(copied, ["key", "code"])
              .where(~F.struct("id", "place").eqNullSafe(F.col("first"))))
-    return first.select("key", "first.*").where("text IS NOT NULL"), later.select("id", "place", "size")
+    return first.select("key", "code", "first.*").where("text IS NOT NULL"), later.select("id", "place", "size")
 
 
 def repeated_bytes(texts: DataFrame) -> DataFrame:
     """Where ``texts`` (id, text_hash, text) repeat ``LENGTH`` bytes or more of an earlier place: (id, place, size).
 
     Places are compared by id, text hash and byte.  Equal stretches count
-    as one, and what only such copies share needs no sorting.  Groups too large for a task are divided by further pieces that their
+    as one, and what only such copies share needs no sorting.  A group travels
+    once, to the task that compares it.  Only groups too large for a task are
+    written, rid of copies and divided by further pieces that their
     strings pick; equal strings stay together whatever is picked.
     """
     kind = texts.schema["id"].dataType.simpleString()
     texts = texts.select(F.lit(0).cast("long").alias("key"), "id", F.shiftleft(F.col("text_hash").cast("long"), 32).alias("place"),
                          F.col("text").cast("binary").alias("text"))
-    rows, settled, found = _stretch_rows(texts, 0, _shared_pieces(texts)), [], []
-    for seed in range(1, _ROUNDS + 1):
+    shared, differ, many = _shared_pieces(texts)
+    settled, found = _stretch_rows(texts, 0, [shared & ~many, differ]), []
+    rows = _stretch_rows(texts, 0, [many, differ])
+    for seed in range(1, _ROUNDS + 1) if many.any() else ():
         first, later = _first_copies(rows)
         found.append(later)
         crowded = materialize(first.groupBy("key").count().where(F.col("count") > CROWDED).select("key"), "crowded-groups")
         if seed == _ROUNDS or crowded.isEmpty():
-            settled.append(first)
+            settled = settled.unionAll(first)
             break
-        settled.append(first.join(crowded, "key", "left_anti"))
+        settled = settled.unionAll(first.join(crowded, "key", "left_anti").select(first.columns))
         rows = _stretch_rows(first.join(crowded, "key", "left_semi"), seed, None)
-    for part in settled:
-        found.append(part.repartition("key").sortWithinPartitions("key")
-                     .mapInArrow(_repeats_in_groups, f"id {kind}, place long, size long"))
-    result = found[0]
-    for part in found[1:]:
+    result = (settled.repartition("key").sortWithinPartitions("key")
+              .mapInArrow(_repeats_in_groups, f"id {kind}, place long, size long"))
+    for part in found:
         result = result.unionAll(part)
     return result
 

@@ -70,3 +70,11 @@ def test_repeated_rows_missing_values_and_empty_table(spark):
         (0, 150), (1, 0), (1, 0), (2, 0)]
     assert [r.doc_id for r in found if r.kept is None] == [2]
     assert R.remove_repeated_bytes(docs.limit(0)).collect() == []
+
+
+def test_shared_pieces_spread_over_the_whole_bitmap(spark):
+    copied = np.random.default_rng(7).integers(97, 123, 400_000).astype(np.uint8).tobytes()  # random letters, made up for the test
+    shared, *_ = R._shared_pieces(spark.createDataFrame([(copied,), (copied,)], "text binary"))
+    bits = np.flatnonzero(np.unpackbits(shared.view(np.uint8)))
+    assert len(bits) > 10_000
+    assert 0.45 < np.mean(bits < 4 * shared.nbytes) < 0.55
