@@ -43,18 +43,20 @@ def update_paths(stored: DataFrame, nodes: DataFrame, edges: DataFrame) -> PathU
     known = materialize(stored.select(F.col("file_id").alias("id"), F.element_at("names", -1).alias("name"),
                                       F.try_element_at("path", F.lit(-2)).alias("parent_id")).distinct(), "upkeep-known")
     touched = materialize(touched_nodes(known, nodes, edges), "upkeep-touched")
-    links = edges.select("file_id", "parent_id").unionByName(
-        known.where("parent_id IS NOT NULL").select(F.col("id").alias("file_id"), "parent_id")).distinct()
+    links = materialize(edges.select("file_id", "parent_id").unionByName(
+        known.where("parent_id IS NOT NULL").select(F.col("id").alias("file_id"), "parent_id")).distinct(), "upkeep-links")
     below = materialize(reached_from(touched, links), "upkeep-below")
 
     # Paths that end above or beside all touched nodes are passed on unread; the others are searched node by node.
-    stored = stored.select(*PATH_COLUMNS)
-    ends_below = below.select(F.col("id").alias("file_id"))
-    hits = touched.select(F.col("id").alias("node"), F.lit(True).alias("hit"))
-    searched = materialize(
-        stored.join(ends_below, "file_id", "left_semi").select("*", F.explode("path").alias("node")).join(hits, "node", "left")
-        .groupBy(*PATH_COLUMNS).agg(F.coalesce(F.max("hit"), F.lit(False)).alias("hit")), "upkeep-searched")
-    kept = stored.join(ends_below, "file_id", "left_anti").unionByName(searched.where("NOT hit").drop("hit"))
+    # Each is numbered, so that only its number travels with its nodes, and written once with what was found.
+    ends_below = below.select(F.col("id").alias("file_id"), F.lit(True).alias("low"))
+    stored = materialize(stored.select(*PATH_COLUMNS).join(ends_below, "file_id", "left")
+                         .withColumn("number", F.monotonically_increasing_id()), "upkeep-stored")
+    hits = (stored.where("low").select("number", F.explode("path").alias("id")).join(touched, "id", "left_semi")
+            .select("number").distinct().withColumn("hit", F.lit(True)))
+    searched = materialize(stored.where("low").join(hits, "number", "left").select(*PATH_COLUMNS, F.coalesce("hit", F.lit(False)).alias("hit")),
+                           "upkeep-searched")
+    kept = stored.where("low IS NULL").select(*PATH_COLUMNS).unionByName(searched.where("NOT hit").drop("hit"))
 
     first = edges.join(touched.select(F.col("id").alias("file_id")), "file_id", "left_semi").join(
         nodes.select(F.col("id").alias("file_id"), "name"), "file_id").select(F.col("file_id").alias("id"), "parent_id", "name")

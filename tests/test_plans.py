@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from canopy.operators import hierarchy as H
 from canopy.plans import crawl, stored
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -33,3 +34,16 @@ def test_scan_prunes_columns(spark, data_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<file_id:string,id:string,email_address:string,role:string" in plan \
         or "role" in plan and "display_name" not in plan
+
+
+def test_parent_links_are_dealt_by_file_only(spark):
+    files = spark.createDataFrame([("a",), ("b",)], "id string")
+    parents = spark.createDataFrame([("a", "b"), ("a", "b"), ("x", "b")], "file_id string, parent_id string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        edges = H.hierarchy_edges(files, parents)
+        assert _plan(edges).count("Exchange hashpartitioning") == 2
+        assert [tuple(r) for r in edges.collect()] == [("a", "b")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
