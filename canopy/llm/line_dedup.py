@@ -69,7 +69,8 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     joined = rows.join(places, F.col(f"row.{id_column}").eqNullSafe(F.col("id"))
                        & (F.col("own_hash") == F.col("text_hash")), "left")
     text, changed = F.col(f"row.{text_column}"), F.col("lines").isNotNull()
-    cut = F.arrow_udf(_cut, "text string, removed array<int>, shortened array<int>")
+    # Called nondeterministic, so that a filter on the result doesn't cut every text a second time, by Python workers of its own.
+    cut = F.arrow_udf(_cut, "text string, removed array<int>, shortened array<int>").asNondeterministic()
     found = joined.withColumn("cut", cut(F.when(changed, text), "lines", "runs"))
     none = F.array().cast("array<int>")
     return found.select(

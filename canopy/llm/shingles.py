@@ -13,7 +13,7 @@ from functools import cache
 
 import numpy as np
 
-_SLICE = 1 << 20  # bytes hashed at a time; bounds the working arrays, not the text
+_SLICE = 1 << 18  # bytes hashed at a time; bounds the working arrays and the tables of powers that a worker keeps, not the text
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -5,11 +5,14 @@ import re
 import zlib
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
+from canopy.llm import line_dedup
 from canopy.llm.curriculum import curriculum, in_training_order
 from canopy.llm.line_dedup import remove_repeated_lines
 from canopy.llm.sharding import balanced_shards, difference
+from corpus_pipeline import cut_repeated_lines
 
 SCHEMA = "doc_id long, text string, source string, size int, key string"
 
@@ -72,6 +75,21 @@ def test_passages_inside_lines_are_cut(spark):
         assert len(left) - len(own) <= len(passage) - 25 and found[i].removed_lines + found[i].shortened_lines
 
 
+def test_texts_are_cut_once_whatever_follows(spark, monkeypatch):
+    texts, cut_texts = spark.sparkContext.accumulator(0), line_dedup._cut
+
+    def counted(text: pa.Array, lines: pa.Array, runs: pa.Array) -> pa.Array:
+        texts.add(len(text))
+        return cut_texts(text, lines, runs)
+
+    monkeypatch.setattr(line_dedup, "_cut", counted)
+    rows = [(k, "one\ntwo\nthree" + f"\n{k}" * (k % 2), 0) for k in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    found = {r.doc_id: r.text for r in cut_repeated_lines(spark, docs, "").collect()}
+    assert found == {0: "one\ntwo\nthree"} | {k: f"{k}" for k in range(1, 20, 2)}
+    assert texts.value == len(rows)
+
+
 def weights(spark):
     return spark.createDataFrame([("a", 6.0, 4.0), ("b", 2.0, 2.0), ("c", 0.5, 1.5), (None, 5.0, 5.0)], "source string, start double, end double")
 

@@ -5,6 +5,7 @@ import re
 import numpy as np
 import pytest
 
+from canopy.llm import shingles
 from canopy.llm.graph import components
 from canopy.llm.near_duplicates import jaccard_components
 from canopy.llm.shingles import shingle_set, word_hashes
@@ -59,6 +60,13 @@ def test_components_equal_all_pairs(spark):
     assert len({c for _, c in found.values()}) < len(rows) - 20
 
 
+def test_words_hash_alike_wherever_a_long_text_is_sliced(monkeypatch):
+    text = np.frombuffer(" ".join(["short", "x" * 90, "É\tone", "\n"] * 40).encode(), np.uint8)
+    whole = word_hashes(text)
+    monkeypatch.setattr(shingles, "_SLICE", 50)
+    assert len(whole) == 160 and (word_hashes(text) == whole).all()
+
+
 @pytest.mark.parametrize("letters", ["ab", "abc"])
 def test_shingles_of_few_words_differ(letters):
     made = [" ".join(x).encode() for x in itertools.product(letters, repeat=5)]
